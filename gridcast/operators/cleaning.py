@@ -102,11 +102,13 @@ def label_encode(df: DataFrame, col: str, dictionary: DataFrame, code: str = "co
     return df.join(dictionary.select(col, code), col).drop(col).withColumnRenamed(code, col)
 
 
-def encode_season(df: DataFrame, col: str = "Season") -> DataFrame:
-    """Replaces season names by their 0-based alphabetical rank among the names present.
+def season_dictionary(names: DataFrame, col: str = "Season") -> DataFrame:
+    """``(name, code)``: the 0-based alphabetical rank of each season name present."""
+    distinct = names.select(col).distinct()
+    return distinct.withColumn("_code", (F.row_number().over(Window.orderBy(col)) - 1).cast("int"))
 
-    There are at most four names, so the dictionary is tiny and is broadcast.
-    """
-    names = df.select(col).distinct()
-    dictionary = names.withColumn("_code", (F.row_number().over(Window.orderBy(col)) - 1).cast("int"))
+
+def encode_season(df: DataFrame, dictionary: DataFrame, col: str = "Season") -> DataFrame:
+    """Replaces season names by their codes. There are at most four names, so the
+    dictionary is broadcast."""
     return df.join(F.broadcast(dictionary), col).drop(col).withColumnRenamed("_code", col)

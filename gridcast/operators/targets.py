@@ -53,16 +53,19 @@ def period_columns(cs: ChunkedSeries, periods: list[str], remaining: bool = True
     - ``running``: ``running_<period>`` (inclusive running sum in the period) and
       ``total_<period>`` (the period's whole sum).
 
-    Returns the chunk's own rows (halo copies dropped).
+    ``rows`` (default: the layout's frame) may hold halo copies; they are ignored in
+    every sum and kept in the output, so the caller can run further windows on the
+    same partitioning before dropping them.
     """
     s = cs.spec
     keys = list(s.keys)
-    v = F.col(s.value)
-    df = cs.proper(rows if rows is not None else cs.df)
+    df = rows if rows is not None else cs.df
+    own_v = F.when(~F.col(HALO), F.col(s.value))
     pcols = {p: f"_p_{p}" for p in periods}
     df = df.withColumns({c: period_key(F.col(s.time), p) for p, c in pcols.items()})
+    own = df.where(~F.col(HALO))
     for p, pc in pcols.items():
-        df = df.join(_period_sums(df, keys, s.value, pc), [*keys, CHUNK], "left")
+        df = df.join(_period_sums(own, keys, s.value, pc), [*keys, CHUNK], "left")
     out = {}
     for p, pc in pcols.items():
         w = Window.partitionBy(*keys, CHUNK, pc)
@@ -71,12 +74,12 @@ def period_columns(cs: ChunkedSeries, periods: list[str], remaining: bool = True
         before = F.when(first, F.col(f"_before_{pc}")).otherwise(F.lit(0.0))
         after = F.when(last, F.col(f"_after_{pc}")).otherwise(F.lit(0.0))
         if remaining:
-            later = F.sum(v).over(w.orderBy(F.col(s.seq).desc()).rowsBetween(Window.unboundedPreceding, -1))
+            later = F.sum(own_v).over(w.orderBy(F.col(s.seq).desc()).rowsBetween(Window.unboundedPreceding, -1))
             out[f"rest_{p}"] = F.coalesce(later, F.lit(0.0)) + after
         if running:
-            upto = F.sum(v).over(w.orderBy(s.seq).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            upto = F.sum(own_v).over(w.orderBy(s.seq).rowsBetween(Window.unboundedPreceding, Window.currentRow))
             out[f"running_{p}"] = upto + before
-            out[f"total_{p}"] = F.sum(v).over(w) + before + after
+            out[f"total_{p}"] = F.sum(own_v).over(w) + before + after
     helper = [c for c in df.columns if c.startswith("_p_") or c.startswith("_before_")
               or c.startswith("_after_") or c.startswith("_first_") or c.startswith("_last_")]
     return df.withColumns(out).drop(*helper)
@@ -86,7 +89,8 @@ TARGET_OF_PERIOD = {"hour": "target_1h", "day": "target_1d", "month": "target_1m
 
 
 def remaining_targets(cs: ChunkedSeries, periods: list[str], rows: DataFrame | None = None) -> DataFrame:
-    """``target_1h`` / ``target_1d`` / ``target_1m``: energy still to come in the period."""
+    """``target_1h`` / ``target_1d`` / ``target_1m``: energy still to come in the period
+    (halo copies kept; see ``period_columns``)."""
     df = period_columns(cs, periods, remaining=True, rows=rows)
     return df.withColumnsRenamed({f"rest_{p}": TARGET_OF_PERIOD[p] for p in periods})
 

@@ -215,7 +215,7 @@ def target_next_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _rest_of_period(spark: SparkSession, tables_dir: str, period: str, name: str) -> DataFrame:
     cs = _target_layout(load_series(spark, tables_dir))
-    return remaining_targets(cs, [period]).select(*KEY_COLUMNS, name)
+    return cs.proper(remaining_targets(cs, [period])).select(*KEY_COLUMNS, name)
 
 
 def target_rest_of_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def target_rest_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running and whole energy per meter within each clock hour, date and month."""
     cs = _target_layout(load_series(spark, tables_dir))
-    df = period_columns(cs, ["hour", "day", "month"], remaining=False, running=True)
+    df = cs.proper(period_columns(cs, ["hour", "day", "month"], remaining=False, running=True))
     return df.select(*KEY_COLUMNS, "running_hour", "total_hour", "running_day", "total_day",
                      "running_month", "total_month")
 
@@ -250,7 +250,7 @@ def recent_use_and_rest_of_day(spark: SparkSession, tables_dir: str) -> DataFram
     cs = chunk_layout(numbered, SERIES, req.lookback())
     w = cs.window()
     df = cs.df.withColumns(native_history(req, w, F.col(spec.SEQ), spec.KWH))
-    df = remaining_targets(cs, ["day"], rows=df)
+    df = cs.proper(remaining_targets(cs, ["day"], rows=df))
     out = [f"lag_{n}" for n in presets.BASE_LAGS] + [f"rolling_mean_{n}" for n in presets.BASE_STRICT_MEANS] \
         + [f"rolling_std_{n}" for n in presets.BASE_STRICT_STDS] + ["target_1d"]
     return df.where(F.col(spec.SEQ) > presets.WARMUP_ROWS).select(*KEY_COLUMNS, *out)

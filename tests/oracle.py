@@ -30,8 +30,12 @@ def _close(a, b, rel, abs_tol) -> bool:
 
 
 def _norm(v):
+    import datetime as _dt
+
     if hasattr(v, "item"):
         v = v.item()
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        v = _dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
