@@ -21,4 +21,12 @@ Modules:
 - ``gridcast.streaming``: Structured Streaming versions of the ingest jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run in Python workers (grouped pandas functions,
+# streaming state updates) are shipped by value, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["spec", "presets"]

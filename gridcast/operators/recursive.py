@@ -15,20 +15,14 @@ per-chunk summaries (one row per chunk) gives each chunk its incoming state.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcast.operators.series import CHUNK, HALO, ChunkedSeries
 
-# The grouped functions below run in Python workers; ship them by value so
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _alpha(span: int) -> float:
