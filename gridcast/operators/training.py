@@ -177,7 +177,7 @@ class FittedRun:
     def predict(self, df: DataFrame) -> DataFrame:
         """Scores rows; the long preset raises negative predictions to 0."""
         out = self.model.transform(df)
-        if presets.MODEL_PRESETS[self.preset_name]["clip_negative"]:
+        if presets.MODEL_PRESETS.get(self.preset_name, {}).get("clip_negative"):
             out = out.withColumn("Predicted", clip_below(F.col("Predicted")))
         return out
 
@@ -189,10 +189,11 @@ def training_partitions(df: DataFrame, rows_per_partition: int = 100_000) -> int
     return max(4, math.ceil(n / rows_per_partition))
 
 
-def train_preset(labelled: DataFrame, codes: DataFrame, preset_name: str, horizon: str) -> FittedRun:
-    """Splits by meter, chooses the rounds on held-out training meters, and fits the
-    preset on all training meters at the chosen round."""
-    preset = presets.MODEL_PRESETS[preset_name]
+def train_preset(labelled: DataFrame, codes: DataFrame, preset_name: str, horizon: str,
+                 preset: dict | None = None) -> FittedRun:
+    """Splits by meter, chooses the rounds on held-out training meters and keeps the
+    model cut at the best round. ``preset`` overrides the named preset's settings."""
+    preset = preset or presets.MODEL_PRESETS[preset_name]
     target = presets.TARGETS[horizon]
     data = with_label(labelled.where(F.col(target).isNotNull()), target)
     features = (pruned_features(labelled.columns, target, horizon) if preset["prune"]

@@ -241,6 +241,31 @@ def period_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
                      "running_month", "total_month")
 
 
+def series_targets(numbered: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The series rows with all four targets, from one chunk layout."""
+    cs = chunk_layout(numbered, SERIES, lookback=0, lookahead=1, chunk_rows=chunk_rows)
+    df = cs.df.withColumn("target_3m", next_value(cs))
+    return cs.proper(remaining_targets(cs, ["hour", "day", "month"], rows=df))
+
+
+def target_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per horizon: series rows, rows with a target, rows dropped, and the mean, min
+    and max of the kept targets."""
+    df = series_targets(load_series(spark, tables_dir))
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for horizon, target in presets.TARGETS.items():
+        t = F.col(target)
+        aggs += [F.count(t).alias(f"k_{horizon}"), F.avg(t).alias(f"a_{horizon}"),
+                 F.min(t).alias(f"lo_{horizon}"), F.max(t).alias(f"hi_{horizon}")]
+    one = df.agg(*aggs)
+    stacked = one.select(F.explode(F.array(*[
+        F.struct(F.lit(h).alias("horizon"), F.col("rows").alias("rows"), F.col(f"k_{h}").alias("kept"),
+                 (F.col("rows") - F.col(f"k_{h}")).alias("dropped"), F.col(f"a_{h}").alias("mean"),
+                 F.col(f"lo_{h}").alias("min"), F.col(f"hi_{h}").alias("max"))
+        for h in presets.TARGETS])).alias("s"))
+    return stacked.select("s.*")
+
+
 def recent_use_and_rest_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At each reading past a meter's first 24: its lags and strict short rolling
     statistics, and the energy it will still use until midnight."""
@@ -381,6 +406,20 @@ SELECT {_KEYS},
   sum(t_kwh) OVER (PARTITION BY meter, date_trunc('month', x_timestamp)) AS total_month
 FROM series
 """
+TARGET_SUMMARIES_SQL = f"""
+, t AS (
+  SELECT lead(t_kwh) OVER w AS t3m,
+    coalesce(sum(t_kwh) OVER (PARTITION BY meter, date_trunc('hour', x_timestamp) {_LATER}), 0) AS t1h,
+    coalesce(sum(t_kwh) OVER (PARTITION BY meter, CAST(x_timestamp AS DATE) {_LATER}), 0) AS t1d,
+    coalesce(sum(t_kwh) OVER (PARTITION BY meter, date_trunc('month', x_timestamp) {_LATER}), 0) AS t1m
+  FROM series {_W}
+)
+SELECT '3m' AS horizon, count(*) AS rows, count(t3m) AS kept, count(*) - count(t3m) AS dropped,
+       avg(t3m) AS mean, min(t3m) AS min, max(t3m) AS max FROM t
+UNION ALL SELECT '1h', count(*), count(t1h), count(*) - count(t1h), avg(t1h), min(t1h), max(t1h) FROM t
+UNION ALL SELECT '1d', count(*), count(t1d), count(*) - count(t1d), avg(t1d), min(t1d), max(t1d) FROM t
+UNION ALL SELECT '1m', count(*), count(t1m), count(*) - count(t1m), avg(t1m), min(t1m), max(t1m) FROM t
+"""
 RECENT_USE_AND_REST_OF_DAY_SQL = f"""
 SELECT * FROM (
   SELECT {_KEYS}, {", ".join(f"lag(t_kwh, {n}) OVER w AS lag_{n}" for n in presets.BASE_LAGS)},

@@ -33,6 +33,11 @@ def series_rows(raw: RawTables) -> DataFrame:
     return distinct_series_rows(raw).drop(BUCKET)
 
 
+def number_readings(readings: DataFrame) -> DataFrame:
+    """The numbered series of any bag of raw readings with the six stored columns."""
+    return number_series(bucketed_distinct(valid_readings(readings), SERIES), SERIES)
+
+
 def load_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbered_series(load_raw(spark, tables_dir))
 
