@@ -1,12 +1,11 @@
 """Boosted-tree training, early stopping, scoring and feature importance on MLlib.
 
-The study trains three single-machine boosting libraries; here one distributed
-learner (MLlib's ``GBTRegressor``) runs three presets of depth, rate, sampling and
-patience. Missing features are filled with training means (0 for a column that is
+One distributed learner (MLlib's ``GBTRegressor``) runs three presets of depth,
+rate, sampling and patience. Missing features are filled with training means (0 for a column that is
 all null) by a SQL stage stored in the pipeline, so scoring reuses the same fill.
 
-MLlib's boosting moves each tree by twice ``stepSize`` times its fit, so the
-study's learning rate is halved. Early stopping follows the validation error of
+MLlib's boosting moves each tree by twice ``stepSize`` times its fit, so a
+preset's learning rate is halved. Early stopping follows the validation error of
 held-out training meters round by round: a fit of ``R`` rounds gives the whole
 curve at once (``evaluateEachIteration``); ``R`` grows until the best round plus
 the patience fits in it (or the round limit is reached). The kept model is that

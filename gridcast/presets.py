@@ -1,7 +1,7 @@
 """Fixed lists that define the feature set, the targets and the model presets.
 
-The values below are the ones the forecasting study uses; changing them changes
-the feature table and the models, so they are kept here in one place.
+Changing these values changes the feature table and the models, so they are kept
+here in one place.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ TRAIN_METERS = 30
 # Error thresholds of the exceedance report (kWh).
 ERROR_THRESHOLDS = [20, 50, 100, 200]
 
-# Features the deep preset drops per horizon, as the study lists them.
+# Features the deep preset drops per horizon (fixed lists).
 DEEP_DROPPED = {
     "1h": [
         "Quarter", "Month", "Weekend", "WeekOfYear", "BusinessHour", "DayOfWeek", "Season",
@@ -81,7 +81,7 @@ DEEP_DROPPED = {
     ],
 }
 
-# Boosted-tree presets. learning_rate is the study's shrinkage; MLlib's GBT moves by
+# Boosted-tree presets. learning_rate is the shrinkage per tree; MLlib's GBT moves by
 # twice its stepSize per tree, so training uses half of it.
 MODEL_PRESETS = {
     "shallow": dict(max_rounds=200, learning_rate=0.1, max_depth=5, min_rows_per_leaf=5,
