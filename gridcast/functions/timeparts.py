@@ -19,30 +19,22 @@ READING_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 WEATHER_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
 
 
-def _field(text: Column, start: int, length: int) -> Column:
-    return F.substring(text, start, length).cast("int")
+def _parse_shaped(text: Column | str, shape: str) -> Column:
+    # The shape check pins the layout; the cast (Spark's own timestamp parser) rejects
+    # impossible dates and times such as February 30 or hour 24.
+    t = F.col(text) if isinstance(text, str) else text
+    return F.when(t.rlike(shape), t.try_cast("timestamp_ntz"))
 
 
 def parse_reading_time(text: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to ``TIMESTAMP_NTZ``; null when the text is null,
     not of that shape, or not a real time (such as February 30 or hour 24)."""
-    t = F.col(text) if isinstance(text, str) else text
-    sec = _field(t, 18, 2)
-    made = F.try_make_timestamp_ntz(
-        _field(t, 1, 4), _field(t, 6, 2), _field(t, 9, 2),
-        _field(t, 12, 2), _field(t, 15, 2), sec,
-    )
-    return F.when(t.rlike(READING_TIME_SHAPE) & (sec < 60), made)
+    return _parse_shaped(text, READING_TIME_SHAPE)
 
 
 def parse_weather_time(text: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm`` text to ``TIMESTAMP_NTZ``; null when malformed."""
-    t = F.col(text) if isinstance(text, str) else text
-    made = F.try_make_timestamp_ntz(
-        _field(t, 1, 4), _field(t, 6, 2), _field(t, 9, 2),
-        _field(t, 12, 2), _field(t, 15, 2), F.lit(0),
-    )
-    return F.when(t.rlike(WEATHER_TIME_SHAPE), made)
+    return _parse_shaped(text, WEATHER_TIME_SHAPE)
 
 
 def day_of_week(ts: Column) -> Column:

@@ -17,6 +17,8 @@ reading matched, and the result is joined back by interval.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,24 +65,43 @@ def intervals(right: DataFrame, right_ts: str) -> DataFrame:
     return next_time(right, right_ts, TO).withColumnRenamed(right_ts, FROM)
 
 
+@dataclass
+class IntervalIndex:
+    """Validity intervals of a covariate table listed under every clock hour they
+    overlap, with the last hour that has a covariate row."""
+
+    listed: DataFrame
+    last_hour: int | None
+    payload: list[str]
+
+
+def interval_index(right: DataFrame, right_ts: str, payload: list[str],
+                   limit: int = BROADCAST_ROW_LIMIT) -> IntervalIndex:
+    """Builds the hour-listed intervals once; they are cached and, when their row
+    count allows, marked for broadcast."""
+    iv = intervals(right.select(right_ts, *payload), right_ts)
+    hours = F.sequence(hour_index(F.col(FROM)), F.coalesce(hour_index(F.col(TO)), hour_index(F.col(FROM))))
+    listed, _ = broadcast_if_small(iv.withColumn(HOUR, F.explode(hours)), limit)
+    last_hour = listed.agg(F.max(HOUR).alias("h")).first()["h"]
+    return IntervalIndex(listed, last_hour, payload)
+
+
 def asof_join(left: DataFrame, right: DataFrame, left_ts: str, right_ts: str,
               payload: list[str], keep_interval: bool = False,
-              limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+              limit: int = BROADCAST_ROW_LIMIT, index: IntervalIndex | None = None) -> DataFrame:
     """Left backward as-of join without key or tolerance: every left row takes the
     ``payload`` of the right row with the latest time at or before its own; null
     when none. ``right`` must have one row per time. With ``keep_interval`` the
-    matched right time is kept as ``_from``."""
-    iv = intervals(right.select(right_ts, *payload), right_ts)
-    stats = iv.agg(F.max(hour_index(F.col(FROM))).alias("last_hour")).first()
-    last_hour = stats["last_hour"]
+    matched right time is kept as ``_from``. A prebuilt ``index`` (with the same
+    payload) saves rebuilding the intervals."""
+    index = index or interval_index(right, right_ts, payload, limit)
+    last_hour = index.last_hour
     if last_hour is None:
         out = left
         for p in payload:
             out = out.withColumn(p, F.lit(None).cast("double"))
         return out.withColumn(FROM, F.lit(None).cast("timestamp_ntz")) if keep_interval else out
-    hours = F.sequence(hour_index(F.col(FROM)), F.coalesce(hour_index(F.col(TO)), hour_index(F.col(FROM))))
-    listed = iv.withColumn(HOUR, F.explode(hours))
-    listed, _ = broadcast_if_small(listed, limit)
+    listed = index.listed.select(FROM, TO, HOUR, *payload)
     probe = left.withColumn("_probe_hour", F.least(hour_index(F.col(left_ts)), F.lit(last_hour)))
     cond = (
         (probe["_probe_hour"] == listed[HOUR])
@@ -130,7 +151,7 @@ def interval_key(c: Column) -> Column:
 
 def weather_fill_table(left: DataFrame, weather: DataFrame, left_ts: str = spec.TIME,
                        measures: list[str] = spec.WEATHER_MEASURES,
-                       limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                       limit: int = BROADCAST_ROW_LIMIT, index: IntervalIndex | None = None) -> DataFrame:
     """Filled measures per weather interval, keyed by ``_from`` (the matched weather
     time, or a sentinel for readings earlier than all weather).
 
@@ -140,7 +161,8 @@ def weather_fill_table(left: DataFrame, weather: DataFrame, left_ts: str = spec.
     when its row count allows, marked for broadcast.
     """
     wt = spec.WEATHER_TIME
-    matched = asof_join(left.select(left_ts), weather, left_ts, wt, [], keep_interval=True, limit=limit)
+    index = index or interval_index(weather, wt, [], limit)
+    matched = asof_join(left.select(left_ts), weather, left_ts, wt, [], keep_interval=True, index=index)
     used = matched.select(interval_key(F.col(FROM)).alias(FROM)).distinct().withColumn("_used", F.lit(True))
     spark = weather.sparkSession
     table = weather.select(F.col(wt).alias(FROM), *measures).unionByName(
@@ -155,11 +177,12 @@ def weather_fill_table(left: DataFrame, weather: DataFrame, left_ts: str = spec.
 
 
 def attach_fill_table(left: DataFrame, weather: DataFrame, filled: DataFrame, left_ts: str = spec.TIME,
-                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      limit: int = BROADCAST_ROW_LIMIT, index: IntervalIndex | None = None) -> DataFrame:
     """Adds the filled measures of ``filled`` (see ``weather_fill_table``) to every row
     of ``left`` by its weather interval."""
     wt = spec.WEATHER_TIME
-    matched = asof_join(left, weather, left_ts, wt, [], keep_interval=True, limit=limit)
+    index = index or interval_index(weather, wt, [], limit)
+    matched = asof_join(left, weather, left_ts, wt, [], keep_interval=True, index=index)
     matched = matched.withColumn(FROM, interval_key(F.col(FROM)))
     return matched.join(filled, FROM, "left").drop(FROM)
 
@@ -174,5 +197,6 @@ def attach_filled(left: DataFrame, weather: DataFrame, left_ts: str = spec.TIME,
     result), so pass a materialized table. The joins against the weather side are
     broadcast when its row count allows, so the readings are not shuffled here.
     """
-    filled = weather_fill_table(left, weather, left_ts, measures, limit)
-    return attach_fill_table(left, weather, filled, left_ts, limit)
+    index = interval_index(weather, spec.WEATHER_TIME, [], limit)
+    filled = weather_fill_table(left, weather, left_ts, measures, limit, index)
+    return attach_fill_table(left, weather, filled, left_ts, limit, index)

@@ -35,13 +35,15 @@ def drop_incomplete_rows(df: DataFrame, cols: list[str] | None = None) -> DataFr
 
 def valid_readings(raw: DataFrame) -> DataFrame:
     """Raw readings that pass every check, with the time parsed to ``TIMESTAMP_NTZ``."""
+    complete = None
+    for m in spec.MEASURES:
+        ok = ~missing(F.col(m))
+        complete = ok if complete is None else (complete & ok)
     return (
-        raw.where(reading_failure().isNull())
-        .select(
-            F.col(spec.METER),
-            parse_reading_time(spec.TIME_TEXT).alias(spec.TIME),
-            *[F.col(m) for m in spec.MEASURES],
-        )
+        raw.where(complete)
+        .select(F.col(spec.METER), parse_reading_time(spec.TIME_TEXT).alias(spec.TIME),
+                *[F.col(m) for m in spec.MEASURES])
+        .where(F.col(spec.TIME).isNotNull())
     )
 
 
@@ -72,7 +74,8 @@ def dense_rank0(values: DataFrame, col: str, out: str = "code") -> DataFrame:
     ever holds more than its range.
     """
     distinct = values.select(col).distinct()
-    ranged = distinct.repartitionByRange(col).withColumn("_part", F.spark_partition_id())
+    # Materialized so the per-task counts and the local numbers see one partitioning.
+    ranged = distinct.repartitionByRange(col).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

@@ -16,8 +16,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
-    """Materializes ``df``, counts it, and marks it for broadcast when it has at most
-    ``limit`` rows. Larger tables are returned unmarked and join by shuffle."""
-    df = materialize(df)
+    """Caches ``df``, counts it, and marks it for broadcast when it has at most ``limit``
+    rows. Larger tables are returned unmarked and join by shuffle. The tables passed
+    here have short lineage, so a lost cached block is cheap to recompute."""
+    df = df.cache()
     n = df.count()
     return (F.broadcast(df), True) if n <= limit else (df, False)

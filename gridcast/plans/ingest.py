@@ -19,7 +19,7 @@ def merge_readings_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the older export, merges the newer one into it twice (the second merge
     changes nothing) and returns the stored rows."""
     raw = load_raw(spark, tables_dir)
-    path = f"{job_folder(spark, 'merge_readings_exports')}/store"
+    path = f"{job_folder(spark, 'merge_readings_exports', inputs=tables_dir)}/store"
     store.initialize(spark, path, raw.older)
     store.merge(spark, path, raw.newer)
     return store.merge(spark, path, raw.newer)
@@ -29,7 +29,7 @@ def quarantine_bad_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row that fails validation, with its source table and first failed
     check; the passing rows are written apart from them."""
     raw = load_raw(spark, tables_dir)
-    folder = job_folder(spark, "quarantine_bad_readings")
+    folder = job_folder(spark, "quarantine_bad_readings", inputs=tables_dir)
     good, bad = split_valid_and_quarantined(raw.readings_with_source())
     write_table(good, f"{folder}/clean")
     write_table(bad, f"{folder}/quarantine")
@@ -39,7 +39,7 @@ def quarantine_bad_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean series written as a table range-clustered by meter and time (replacing
     any earlier one) and read back."""
-    path = f"{job_folder(spark, 'series_table')}/series"
+    path = f"{job_folder(spark, 'series_table', inputs=tables_dir)}/series"
     df = load_series(spark, tables_dir).select(spec.METER, spec.SEQ, spec.TIME, *spec.MEASURES)
     write_table(df, path, cluster_by=[spec.METER, spec.TIME, spec.SEQ])
     return spark.read.parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridcast import presets, spec
 from gridcast.operators import evaluation, training
 from gridcast.operators.cleaning import meter_codes
-from gridcast.operators.sizing import materialize
+from gridcast.operators.sizing import broadcast_if_small, materialize
 from gridcast.plans.stages import master_frame
 from gridcast.sources.readings import load_raw
 from gridcast.sources.sinks import save_model, write_csv, write_small_sorted_csv
@@ -62,8 +62,17 @@ def fitted(spark: SparkSession, tables_dir: str, preset: str, horizon: str) -> t
     return _RUNS[key]
 
 
+def with_meter_text(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataFrame:
+    """Replaces the integer meter code by the meter text (dictionary size-checked
+    before it is broadcast)."""
+    dictionary, _ = broadcast_if_small(codes(spark, tables_dir).select(
+        F.col("code").alias("_code"), F.col(spec.METER).alias("_text")))
+    out = df.withColumnRenamed(spec.METER, "_code").join(dictionary, "_code")
+    return out.withColumnRenamed("_text", spec.METER).select(*df.columns)
+
+
 def test_predictions(run: training.FittedRun) -> DataFrame:
-    """Held-out rows: ``meter, x_timestamp, Actual, Predicted``."""
+    """Held-out rows: ``meter`` (code), ``x_timestamp, Actual, Predicted``."""
     return run.predict(run.test).select(spec.METER, spec.TIME, F.col(run.target).cast("double").alias("Actual"),
                                         F.col("Predicted"))
 
@@ -72,8 +81,8 @@ def run_experiment(spark: SparkSession, tables_dir: str, preset: str, horizon: s
     """Trains (or reuses) a preset, writes its test predictions, model and importance
     table under the job folder, and returns one row of scores on the test meters."""
     run = fitted(spark, tables_dir, preset, horizon)
-    folder = job_folder(spark, f"experiment_{preset}_{horizon}")
-    predictions = materialize(test_predictions(run))
+    folder = job_folder(spark, f"experiment_{preset}_{horizon}", inputs=tables_dir)
+    predictions = materialize(with_meter_text(spark, tables_dir, test_predictions(run)))
     write_csv(predictions, f"{folder}/predictions")
     save_model(run.model, f"{folder}/model")
     imp = training.percent_importance(run) if presets.MODEL_PRESETS[preset]["prune"] else training.gain_importance(run)
@@ -134,35 +143,36 @@ def experiment_deep_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_test_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every held-out meter row scored by the shallow hour model; predictions written."""
     run = fitted(spark, tables_dir, "shallow", "1h")
-    out = materialize(test_predictions(run))
-    write_csv(out, f"{job_folder(spark, 'score_test_meters')}/predictions")
+    out = materialize(with_meter_text(spark, tables_dir, test_predictions(run)))
+    write_csv(out, f"{job_folder(spark, 'score_test_meters', inputs=tables_dir)}/predictions")
     return out
 
 
-def _importance_job(spark, name, imp: DataFrame) -> DataFrame:
+def _importance_job(spark, tables_dir, name, imp: DataFrame) -> DataFrame:
     imp = materialize(imp)
-    write_small_sorted_csv(imp, f"{job_folder(spark, name)}/importance", [F.col("Importance").desc(), F.col("Feature")])
+    folder = job_folder(spark, name, inputs=tables_dir)
+    write_small_sorted_csv(imp, f"{folder}/importance", [F.col("Importance").desc(), F.col("Feature")])
     return imp
 
 
 def feature_importance_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loss-reduction share of each of the 89 features in the shallow hour model."""
     run = fitted(spark, tables_dir, "shallow", "1h")
-    return _importance_job(spark, "feature_importance_gain", training.gain_importance(run))
+    return _importance_job(spark, tables_dir, "feature_importance_gain", training.gain_importance(run))
 
 
 def feature_importance_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of internal nodes splitting on each feature in the shallow hour model."""
     run = fitted(spark, tables_dir, "shallow", "1h")
-    path = f"{job_folder(spark, 'feature_importance_splits')}/model"
+    path = f"{job_folder(spark, 'feature_importance_splits', inputs=tables_dir)}/model"
     save_model(run.model, path)
-    return _importance_job(spark, "feature_importance_splits", training.split_importance(run, path))
+    return _importance_job(spark, tables_dir, "feature_importance_splits", training.split_importance(run, path))
 
 
 def feature_importance_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Importance of each of the deep hour model's 71 kept features, in percent."""
     run = fitted(spark, tables_dir, "deep", "1h")
-    return _importance_job(spark, "feature_importance_percent", training.percent_importance(run))
+    return _importance_job(spark, tables_dir, "feature_importance_percent", training.percent_importance(run))
 
 
 def top_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -188,14 +198,15 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.ml import PipelineModel
 
     run = fitted(spark, tables_dir, "shallow", "1h")
-    path = f"{job_folder(spark, 'model_save_reload')}/model"
+    path = f"{job_folder(spark, 'model_save_reload', inputs=tables_dir)}/model"
     save_model(run.model, path)
     reloaded = PipelineModel.load(path)
     base = run.test.withColumn("_row", F.monotonically_increasing_id())
     base = materialize(base)
     first = run.model.transform(base).select("_row", spec.METER, spec.TIME, "Predicted")
     second = reloaded.transform(base).select("_row", F.col("Predicted").alias("Predicted_reloaded"))
-    return first.join(second, "_row").select(spec.METER, spec.TIME, "Predicted", "Predicted_reloaded")
+    both = first.join(second, "_row").select(spec.METER, spec.TIME, "Predicted", "Predicted_reloaded")
+    return with_meter_text(spark, tables_dir, both)
 
 
 def pruned_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:

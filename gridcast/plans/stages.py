@@ -23,9 +23,15 @@ from gridcast import presets, spec
 from gridcast.functions import timeparts
 from gridcast.functions.checks import missing
 from gridcast.operators import history
-from gridcast.operators.align import attach_fill_table, attach_filled, dedup_weather, weather_fill_table
+from gridcast.operators.align import (
+    attach_fill_table,
+    attach_filled,
+    dedup_weather,
+    interval_index,
+    weather_fill_table,
+)
 from gridcast.operators.cleaning import encode_season, meter_codes, season_dictionary
-from gridcast.operators.profiling import duplicate_count, null_counts
+from gridcast.operators.columns import downcast
 from gridcast.operators.recursive import ema_and_medians
 from gridcast.operators.series import DEFAULT_CHUNK_ROWS, chunk_layout
 from gridcast.operators.sizing import broadcast_if_small, materialize
@@ -69,12 +75,16 @@ FEATURES = [c for c in MASTER_COLUMNS if c not in presets.NON_FEATURES]
 # ---------------------------------------------------------------- stage 1
 
 def cleaning_report(raw: RawTables) -> DataFrame:
-    """Rows read, exact repeats, and missing values per column of the combined exports."""
+    """One row: rows read, exact repeats, and missing values per column of the combined
+    exports, in one pass (null counts are weighted sums over the distinct rows)."""
     readings = raw.readings()
-    dup = duplicate_count(readings).select("rows", "duplicate_rows")
-    nulls = null_counts(readings, "both").groupBy().pivot("column_name").agg(F.first("nulls"))
-    return dup.join(nulls.select([F.col(c).alias(f"null_{c}") for c in nulls.columns]), how="cross") \
-        if nulls.columns else dup
+    groups = readings.groupBy(*readings.columns).agg(F.count(F.lit(1)).alias("_n"))
+    nulls = []
+    for c, t in readings.dtypes:
+        m = missing(F.col(c)) if t in ("double", "float") else F.col(c).isNull()
+        nulls.append(F.sum(F.when(m, F.col("_n")).otherwise(0)).cast("long").alias(f"null_{c}"))
+    return groups.agg(F.sum("_n").cast("long").alias("rows"),
+                      (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("duplicate_rows"), *nulls)
 
 
 def clean_readings_frame(raw: RawTables) -> DataFrame:
@@ -107,7 +117,7 @@ def clean_readings_job(raw: RawTables, path: str) -> DataFrame:
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 1 from the raw tables of ``tables_dir``; the table is written under the
     session's checkpoint folder and read back."""
-    return clean_readings_job(load_raw(spark, tables_dir), job_folder(spark, "clean_readings"))
+    return clean_readings_job(load_raw(spark, tables_dir), job_folder(spark, "clean_readings", inputs=tables_dir))
 
 
 # ---------------------------------------------------------------- stage 2
@@ -123,7 +133,7 @@ def base_features_frame(numbered: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROW
 
 def base_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 2, written under the checkpoint folder and read back."""
-    path = job_folder(spark, "base_features")
+    path = job_folder(spark, "base_features", inputs=tables_dir)
     df = base_features_frame(numbered_series(load_raw(spark, tables_dir)))
     df = df.select(spec.METER, spec.SEQ, spec.TIME, spec.KWH, *BASE_COLUMNS)
     write_table(df, path, cluster_by=[spec.METER, spec.SEQ])
@@ -151,7 +161,7 @@ def attach_weather_frame(raw: RawTables) -> DataFrame:
 
 def attach_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 3, written under the checkpoint folder and read back."""
-    path = job_folder(spark, "attach_weather")
+    path = job_folder(spark, "attach_weather", inputs=tables_dir)
     df = attach_weather_frame(load_raw(spark, tables_dir))
     write_table(df.select(spec.METER, spec.SEQ, spec.TIME, spec.KWH, *spec.WEATHER_MEASURES), path,
                 cluster_by=[spec.METER, spec.SEQ])
@@ -203,11 +213,6 @@ def time_features(ts) -> dict:
     return out
 
 
-def downcast(df: DataFrame) -> DataFrame:
-    """Stores every double as float; integers keep their width."""
-    return df.select([F.col(c).cast("float").alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
-
-
 def master_frame(raw: RawTables, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                  numbered: DataFrame | None = None, fill: DataFrame | None = None,
                  codes: DataFrame | None = None, seasons: DataFrame | None = None,
@@ -223,9 +228,10 @@ def master_frame(raw: RawTables, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     weather = dedup_weather(raw.weather)
     if numbered is None:
         numbered = materialize(numbered_series(raw))
+    index = interval_index(weather, spec.WEATHER_TIME, [])
     if fill is None:
         left = numbered.where(F.col(spec.SEQ) > presets.WARMUP_ROWS).select(spec.TIME)
-        fill = weather_fill_table(left, weather)
+        fill = weather_fill_table(left, weather, index=index)
     if codes is None:
         codes, _ = broadcast_if_small(meter_codes(readings).select(spec.METER, "code"))
     if seasons is None:
@@ -233,7 +239,7 @@ def master_frame(raw: RawTables, chunk_rows: int = DEFAULT_CHUNK_ROWS,
         seasons = season_dictionary(
             timed.select(timeparts.season_name(timeparts.parse_reading_time(spec.TIME_TEXT)).alias("Season")))
     df = master_history(numbered, chunk_rows, targets=targets)
-    df = attach_fill_table(df, weather, fill)
+    df = attach_fill_table(df, weather, fill, index=index)
     ts = F.col(spec.TIME)
     df = df.withColumns(timeparts.calendar_columns(ts)).withColumn("Season", timeparts.season_name(ts))
     df = df.withColumns(time_features(ts))
@@ -308,7 +314,7 @@ def resume_master_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Starts a batched master build, stops it after one batch, then resumes it to the
     end, and returns the finished table (one row per master row, batch column dropped)."""
     raw = load_raw(spark, tables_dir)
-    folder = job_folder(spark, "resume_master_build")
+    folder = job_folder(spark, "resume_master_build", inputs=tables_dir)
     out_path, work_path = f"{folder}/master", f"{folder}/work"
     build_master(raw, out_path, work_path, batches=4, stop_after=1)
     return build_master(raw, out_path, work_path, batches=4).drop("batch")
@@ -349,7 +355,7 @@ def write_target_datasets(labelled: DataFrame, path: str) -> DataFrame:
 def target_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 5 from a freshly built master; returns one summary row per horizon."""
     labelled = master_frame(load_raw(spark, tables_dir), targets=True)
-    return write_target_datasets(labelled, job_folder(spark, "target_datasets"))
+    return write_target_datasets(labelled, job_folder(spark, "target_datasets", inputs=tables_dir))
 
 
 # Reference SQL (DuckDB). Those starting with a comma are appended to ``SERIES_SQL``.

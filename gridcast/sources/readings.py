@@ -91,3 +91,51 @@ def load_raw(spark: SparkSession, tables_dir: str) -> RawTables:
         newer=read_readings(spark, table_path(tables_dir, NEWER_EXPORT)),
         weather=read_weather(spark, table_path(tables_dir, WEATHER)),
     )
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """One CSV table with a header: declared types (header checked against the
+    schema by name), or types inferred from the data when no schema is given."""
+    if schema is None:
+        return spark.read.options(header=True, inferSchema=True).csv(path)
+    return read_table(spark, path, schema, fmt="csv")
+
+
+def read_csv_dir(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.csv") -> DataFrame:
+    """Every CSV file matching ``pattern`` directly in ``folder`` (not recursive), as one
+    table bound by column name.
+
+    Files may order their columns differently. Spark binds CSV columns by position,
+    so the files are grouped by header line first: each group is read with the
+    schema in that group's order, and the groups are unioned by name.
+    """
+    glob = f"{folder.rstrip('/')}/{pattern}"
+    lines = spark.read.text(glob).select(
+        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("_pos"), "value")
+    headers = lines.groupBy("file").agg(F.min_by("value", "_pos").alias("header")).collect()
+    layouts: dict[str, list[str]] = {}
+    for row in headers:
+        layouts.setdefault(row["header"], []).append(row["file"])
+    fields = {f.name: f for f in schema.fields}
+    frames = []
+    for header, files in sorted(layouts.items()):
+        names = [n.strip().strip('"') for n in header.split(",")]
+        missing = [n for n in names if n not in fields]
+        if missing:
+            raise ValueError(f"unexpected columns {missing} in {files[0]}")
+        layout = T.StructType([fields[n] for n in names])
+        frames.append(spark.read.schema(layout).options(header=True, enforceSchema=False).csv(files)
+                      .select(*[n for n in schema.fieldNames() if n in names]))
+    if not frames:
+        return spark.createDataFrame([], schema)
+    return union_by_name(frames).select(*schema.fieldNames())
+
+
+def read_parquet(spark: SparkSession, path: str, time_col: str | None = None,
+                 time_format: str = spec.READING_TIME_FORMAT) -> DataFrame:
+    """A Parquet table; a time column stored as text is parsed to ``TIMESTAMP_NTZ``
+    (malformed text becomes null)."""
+    df = spark.read.parquet(path)
+    if time_col and dict(df.dtypes).get(time_col) == "string":
+        df = df.withColumn(time_col, F.try_to_timestamp(F.col(time_col), F.lit(time_format)).cast("timestamp_ntz"))
+    return df

@@ -7,6 +7,7 @@ session has none, one is set under the warehouse folder, which is shared too.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,14 +28,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, name: str, run: str | None = None) -> str:
+def job_folder(spark: SparkSession, name: str, run: str | None = None, inputs: str | None = None) -> str:
     """A folder for one job's outputs: ``<checkpoint root>/gridcast/<application>/<name>``.
 
-    Passing ``run`` gives a fresh sub-folder, so repeated runs in one application
-    never read each other's partial output.
+    ``inputs`` (the input folder) adds a sub-folder per input, so checkpoints and
+    stores of different inputs never mix; ``run`` gives a fresh sub-folder, so
+    repeated runs in one application never read each other's partial output.
     """
     app = spark.sparkContext.applicationId
     base = f"{checkpoint_root(spark)}/gridcast/{app}/{name}"
+    if inputs:
+        base = f"{base}/{hashlib.sha1(inputs.rstrip('/').encode()).hexdigest()[:12]}"
     return f"{base}/{run}" if run else base
 
 

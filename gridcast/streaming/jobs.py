@@ -22,14 +22,14 @@ def _distinct_rows(spark: SparkSession, tables_dir: str, folder: str) -> str:
 
 def stream_dedup_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw row of both exports once, all six columns as stored."""
-    folder = job_folder(spark, "stream_dedup_readings")
+    folder = job_folder(spark, "stream_dedup_readings", inputs=tables_dir)
     return spark.read.parquet(_distinct_rows(spark, tables_dir, folder))
 
 
 def stream_hourly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy and readings per meter and clock hour, maintained by a streaming
     aggregation over the distinct valid readings."""
-    folder = job_folder(spark, "stream_hourly_consumption")
+    folder = job_folder(spark, "stream_hourly_consumption", inputs=tables_dir)
     rows = _distinct_rows(spark, tables_dir, folder)
     ingest.hourly_stream(spark, rows, f"{folder}/hourly", f"{folder}/checkpoints/hourly")
     return ingest.latest_per_key(spark.read.parquet(f"{folder}/hourly"), [spec.METER, "hour_start"])
@@ -38,7 +38,7 @@ def stream_hourly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_weather_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series row with the latest weather at or before its time, enriched as the
     readings arrive; positions are assigned once the stream has caught up."""
-    folder = job_folder(spark, "stream_weather_enrichment")
+    folder = job_folder(spark, "stream_weather_enrichment", inputs=tables_dir)
     rows = _distinct_rows(spark, tables_dir, folder)
     out = f"{folder}/enriched"
     ingest.enrichment_stream(spark, rows, table_path(tables_dir, WEATHER), out, f"{folder}/checkpoints/enrich")
@@ -49,7 +49,7 @@ def stream_weather_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_meter_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per meter: last reading, series rows and mean of the latest 20, from state."""
-    folder = job_folder(spark, "stream_meter_latest_state")
+    folder = job_folder(spark, "stream_meter_latest_state", inputs=tables_dir)
     rows = _distinct_rows(spark, tables_dir, folder)
     ingest.meter_state_stream(spark, rows, f"{folder}/state", f"{folder}/checkpoints/state")
     return ingest.latest_per_key(spark.read.parquet(f"{folder}/state"), [spec.METER])
@@ -57,7 +57,7 @@ def stream_meter_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_quarantine_bad_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every arriving row that fails validation, with its source and reason."""
-    folder = job_folder(spark, "stream_quarantine_bad_readings")
+    folder = job_folder(spark, "stream_quarantine_bad_readings", inputs=tables_dir)
     ingest.quarantine_stream(spark, tables_dir, f"{folder}/clean", f"{folder}/quarantine",
                              f"{folder}/checkpoints/route")
     return spark.read.parquet(f"{folder}/quarantine").drop(ingest.BATCH)
