@@ -52,10 +52,12 @@ def number_series(bucketed: DataFrame, s: SeriesSpec) -> DataFrame:
     order columns cover every column.
     """
     keys = list(s.keys)
-    local = bucketed.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*s.order))
-    )
-    counts = bucketed.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys, BUCKET)
+    local = bucketed.withColumn("_rn", F.row_number().over(group.orderBy(*s.order))).withColumn(
+        "_n", F.count(F.lit(1)).over(group))
+    # One row per (key, hour) with its row count, taken from the numbered rows so the
+    # count shares their exchange.
+    counts = local.where(F.col("_rn") == 1).select(*keys, BUCKET, "_n")
     offsets = counts.select(
         *keys,
         BUCKET,
@@ -69,7 +71,7 @@ def number_series(bucketed: DataFrame, s: SeriesSpec) -> DataFrame:
     return (
         local.join(offsets, [*keys, BUCKET])
         .withColumn(s.seq, (F.col("_offset") + F.col("_rn")).cast("long"))
-        .drop("_offset", "_rn", BUCKET)
+        .drop("_offset", "_rn", "_n", BUCKET)
     )
 
 
@@ -99,30 +101,23 @@ class ChunkedSeries:
 def chunk_layout(numbered: DataFrame, s: SeriesSpec, lookback: int, lookahead: int = 0,
                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> ChunkedSeries:
     """Assigns chunks and adds halo copies so windows of up to ``lookback`` earlier
-    rows, and leads of up to ``lookahead`` later rows, can run per (key, chunk)."""
+    rows, and leads of up to ``lookahead`` later rows, can run per (key, chunk).
+
+    Each row is emitted once per chunk that needs it, in a single ``explode``: its own
+    chunk, the following chunks whose first ``lookback`` predecessors it belongs to,
+    and the preceding chunk when it is among that chunk's ``lookahead`` successors.
+    Copies in other chunks are flagged ``_halo``.
+    """
     seq = F.col(s.seq)
     c = F.lit(chunk_rows)
-    base = numbered.withColumn(CHUNK, F.floor((seq - 1) / c).cast("long"))
-    parts = [base.withColumn(HALO, F.lit(False))]
-    if lookback > 0:
-        last = F.floor((seq - 1 + F.lit(lookback)) / c).cast("long")
-        parts.append(
-            base.withColumn("_to", last)
-            .where(F.col("_to") > F.col(CHUNK))
-            .withColumn(CHUNK, F.explode(F.sequence(F.col(CHUNK) + 1, F.col("_to"))))
-            .drop("_to")
-            .withColumn(HALO, F.lit(True))
-        )
-    if lookahead > 0:
-        first = F.greatest(F.floor((seq - 1 - F.lit(lookahead)) / c).cast("long"), F.lit(0).cast("long"))
-        parts.append(
-            base.withColumn("_from", first)
-            .where(F.col("_from") < F.col(CHUNK))
-            .withColumn(CHUNK, F.explode(F.sequence(F.col("_from"), F.col(CHUNK) - 1)))
-            .drop("_from")
-            .withColumn(HALO, F.lit(True))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    own = F.floor((seq - 1) / c).cast("long")
+    hi = F.floor((seq - 1 + F.lit(lookback)) / c).cast("long") if lookback > 0 else own
+    lo = (F.greatest(F.floor((seq - 1 - F.lit(lookahead)) / c).cast("long"), F.lit(0).cast("long"))
+          if lookahead > 0 else own)
+    out = (
+        numbered.withColumn("_own", own)
+        .withColumn(CHUNK, F.explode(F.sequence(lo, hi)))
+        .withColumn(HALO, F.col(CHUNK) != F.col("_own"))
+        .drop("_own")
+    )
     return ChunkedSeries(out, s, lookback, chunk_rows)
