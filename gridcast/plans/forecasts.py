@@ -22,6 +22,30 @@ def persistence_forecast(numbered: DataFrame) -> DataFrame:
         spec.METER, spec.SEQ, spec.TIME, F.col(spec.KWH).alias("Actual"), "Predicted")
 
 
+NAIVE_LAGS = {"previous_reading": 1, "hour_ago": 20, "day_ago": 480}
+
+
+def naive_forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of naive forecasts that repeat the reading 1, 20 and 480 rows earlier
+    (previous reading, an hour and a day back at the nominal 3-minute cadence): one
+    row per forecast with ``lag_rows`` and the scored rows, R², MAE, RMSE and SMAPE.
+    The baselines a trained model has to beat."""
+    numbered = load_series(spark, tables_dir)
+    cs = chunk_layout(numbered, SERIES, lookback=max(NAIVE_LAGS.values()))
+    w = cs.window()
+    df = cs.proper(cs.df.withColumns({f"_p{n}": F.lag(spec.KWH, n).over(w) for n in NAIVE_LAGS.values()}))
+    parts = []
+    for name, n in NAIVE_LAGS.items():
+        scored = df.where(F.col(f"_p{n}").isNotNull()).select(
+            F.col(spec.KWH).alias("Actual"), F.col(f"_p{n}").alias("Predicted"))
+        parts.append(evaluation.regression_metrics(scored).select(
+            F.lit(name).alias("forecast"), F.lit(n).alias("lag_rows"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return persistence_forecast(load_series(spark, tables_dir))
 
@@ -106,6 +130,24 @@ WORST_PREDICTIONS_SQL = _SCORED + """
 SELECT meter AS Meter, x_timestamp, seq, y AS Actual, p AS Predicted, e AS Error
 FROM f ORDER BY e DESC, meter, seq LIMIT 20
 """
+NAIVE_FORECAST_METRICS_SQL = """
+, lagged AS (
+    SELECT t_kwh AS y, lag(t_kwh, 1) OVER w AS p1, lag(t_kwh, 20) OVER w AS p20, lag(t_kwh, 480) OVER w AS p480
+    FROM series WINDOW w AS (PARTITION BY meter ORDER BY seq)
+), f AS (
+    SELECT 'previous_reading' AS forecast, 1 AS lag_rows, y, p1 AS p FROM lagged WHERE p1 IS NOT NULL
+    UNION ALL SELECT 'hour_ago', 20, y, p20 FROM lagged WHERE p20 IS NOT NULL
+    UNION ALL SELECT 'day_ago', 480, y, p480 FROM lagged WHERE p480 IS NOT NULL
+)
+SELECT forecast, lag_rows, count(*) AS rows,
+  CASE WHEN count(*) < 2 THEN NULL
+       WHEN sum((y - p) * (y - p)) = 0 AND var_pop(y) = 0 THEN 1.0
+       WHEN var_pop(y) = 0 THEN 0.0
+       ELSE 1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*)) END AS r2,
+  avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+  100 * avg(2 * abs(y - p) / (abs(y) + abs(p) + 1e-8)) AS smape
+FROM f GROUP BY forecast, lag_rows
+"""
 WORST_PREDICTION_SQL = _SCORED + """
 SELECT meter AS Meter, x_timestamp, seq, y AS Actual, p AS Predicted, e AS Error
 FROM f ORDER BY e DESC, meter, seq LIMIT 1

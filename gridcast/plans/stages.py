@@ -159,6 +159,31 @@ def attach_weather_frame(raw: RawTables) -> DataFrame:
     return attach_filled(left, dedup_weather(raw.weather))
 
 
+def weather_fill_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather measure, over the stage-3 rows: rows, rows still missing the measure
+    after the as-of join, and rows missing it after the forward and backward fill."""
+    from gridcast.operators.align import asof_join
+
+    raw = load_raw(spark, tables_dir)
+    weather = dedup_weather(raw.weather)
+    left = numbered_series(raw).where(F.col(spec.SEQ) > presets.WARMUP_ROWS)
+    left = materialize(left.select(spec.METER, spec.SEQ, spec.TIME))
+    joined = asof_join(left, weather, spec.TIME, spec.WEATHER_TIME, spec.WEATHER_MEASURES)
+    filled = attach_filled(left, weather)
+    keys = [spec.METER, spec.SEQ]
+    both = joined.select(*keys, *[F.col(m).alias(f"j_{m}") for m in spec.WEATHER_MEASURES]).join(
+        filled.select(*keys, *[F.col(m).alias(f"f_{m}") for m in spec.WEATHER_MEASURES]), keys)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for m in spec.WEATHER_MEASURES:
+        aggs += [F.count_if(F.col(f"j_{m}").isNull()).alias(f"j_{m}"), F.count_if(F.col(f"f_{m}").isNull()).alias(f"f_{m}")]
+    one = both.agg(*aggs)
+    return one.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col("rows").alias("rows"),
+                 F.col(f"j_{m}").cast("long").alias("missing_after_join"),
+                 F.col(f"f_{m}").cast("long").alias("missing_after_fill"))
+        for m in spec.WEATHER_MEASURES])).alias("s")).select("s.*")
+
+
 def attach_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 3, written under the checkpoint folder and read back."""
     path = job_folder(spark, "attach_weather", inputs=tables_dir)

@@ -85,3 +85,17 @@ def test_job_matches_sql_on_odd_tables(spark, odd, name, job, sql, keys):
 @pytest.mark.parametrize("name,job,sql,keys", SMALL_ONLY + STREAMS, ids=[c[0] for c in SMALL_ONLY + STREAMS])
 def test_job_matches_sql_on_smallest_tables(spark, sf001, name, job, sql, keys):
     assert_matches(job(spark, sf001), duck(sf001, sql), keys, rel=1e-7, abs_tol=1e-9)
+
+
+def test_naive_forecast_metrics_match_sql(spark, odd):
+    from gridcast.plans.forecasts import NAIVE_FORECAST_METRICS_SQL, naive_forecast_metrics
+
+    assert_matches(naive_forecast_metrics(spark, odd), duck(odd, S + NAIVE_FORECAST_METRICS_SQL), ["forecast"],
+                   rel=1e-7, abs_tol=1e-9)
+
+
+def test_weather_fill_report_counts(spark, sf001):
+    rows = {r["measure"]: r for r in stages.weather_fill_report(spark, sf001).collect()}
+    assert set(rows) == {"Temperature", "Humidity", "Precipitation", "WindSpeed", "SurfacePressure"}
+    for r in rows.values():
+        assert 0 <= r["missing_after_fill"] <= r["missing_after_join"] <= r["rows"]
