@@ -18,7 +18,7 @@ from gridcast.functions.timeparts import period_key
 from gridcast.operators.series import CHUNK, HALO, ChunkedSeries
 
 
-def next_value(cs: ChunkedSeries, name: str = "target_3m") -> Column:
+def next_value(cs: ChunkedSeries) -> Column:
     """The next row's value in the same key; null on the key's last row.
 
     Needs a layout with ``lookahead >= 1``.

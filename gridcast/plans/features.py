@@ -6,7 +6,7 @@ longest window, and computes its features in one pass over that layout.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +74,12 @@ def add_history(numbered: DataFrame, req: HistoryRequest, chunk_rows: int = DEFA
     """The series rows with the requested features, all on one chunk layout."""
     s = SERIES
     lookback = req.lookback()
+    means = list(req.means)
     for a, b in req.roll_pairs:
         for n in (a, b):
-            if n not in req.means:
-                req.means.append(n)
+            if n not in means:
+                means.append(n)
+    req = replace(req, means=means)
     cs = chunk_layout(numbered, s, lookback, chunk_rows=chunk_rows)
     w = cs.window()
     pos = F.col(s.seq)

@@ -4,7 +4,6 @@ cleaning would drop, and storing the clean series clustered by meter and time.""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast import spec
 from gridcast.operators.cleaning import split_valid_and_quarantined

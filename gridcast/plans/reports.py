@@ -13,7 +13,7 @@ from gridcast.operators.align import dedup_weather
 from gridcast.operators.cleaning import meter_codes as meter_dictionary
 from gridcast.operators.series import chunk_layout
 from gridcast.operators.sizing import broadcast_if_small
-from gridcast.plans.series import SERIES, load_series, numbered_series, series_rows
+from gridcast.plans.series import SERIES, load_series, series_rows
 from gridcast.sources.readings import NEWER_EXPORT, OLDER_EXPORT, WEATHER, load_raw
 
 

@@ -347,7 +347,7 @@ def resume_master_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stage 5
 
-def target_summary(df: DataFrame, horizon: str, target: str, rows_before: int | None = None) -> DataFrame:
+def target_summary(df: DataFrame, horizon: str, target: str) -> DataFrame:
     """One row: horizon, rows kept, columns, mean, min, max of the target."""
     return df.agg(
         F.lit(horizon).alias("horizon"), F.count(F.lit(1)).alias("rows"),

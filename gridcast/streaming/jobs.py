@@ -4,7 +4,6 @@ available input and returns the final result table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast import spec
 from gridcast.operators.series import bucketed_distinct, number_series

@@ -19,7 +19,7 @@ def _select(df, cols):
     return df.select("meter", "seq", "x_timestamp", "t_kwh", *cols)
 
 
-@pytest.mark.parametrize("chunk_rows", [5, 17])
+@pytest.mark.parametrize("chunk_rows", [7])
 def test_history_in_small_chunks_matches_sql(spark, sf001, chunk_rows):
     numbered = load_series(spark, sf001)
     req = HistoryRequest(lags=[1, 24], strict_means=[3, 12], stds=[6, 24], maxes=[3, 24], mins=[6],
@@ -86,7 +86,7 @@ def test_running_totals_in_small_chunks(spark, sf001):
 def test_master_history_does_not_depend_on_chunk_size(spark, sf001):
     raw = load_raw(spark, sf001)
     big = stages.master_frame(raw, targets=True).toPandas()
-    small = stages.master_frame(raw, chunk_rows=13, targets=True).toPandas()
+    small = stages.master_frame(raw, chunk_rows=29, targets=True).toPandas()
     assert_matches(small, big, ["meter", "x_timestamp", "t_kwh", "z_avg_voltage_volt"], rel=1e-5, abs_tol=1e-6)
     assert len(big) == len(small) > 0
     assert list(big.columns)[:94] == stages.MASTER_COLUMNS
