@@ -145,6 +145,39 @@ def backward_fill(df: DataFrame, order: str, cols: list[str]) -> DataFrame:
     return _fill(df, order, cols, forward=False)
 
 
+def forward_then_backward_fill(df: DataFrame, order: str, cols: list[str]) -> DataFrame:
+    """Forward fill, then backward fill for what is still missing, in one pass.
+
+    Equal to ``backward_fill(forward_fill(df))``: after the forward fill only the
+    leading gap is still null, and the next non-null value of the filled column is
+    the next non-null value of the original. Both directions share one day-partitioned
+    window pass and one one-row-per-day carry table.
+    """
+    day = F.to_date(F.col(order))
+    upto = Window.partitionBy("_day").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy("_day").orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    before_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    after_days = Window.orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    df = df.withColumn("_day", day)
+    per_day = []
+    for c in cols:
+        stamp = F.when(F.col(c).isNotNull(), F.col(order))
+        per_day += [F.max_by(F.col(c), stamp).alias(f"_dl_{c}"), F.min_by(F.col(c), stamp).alias(f"_df_{c}")]
+    carry = {}
+    for c in cols:
+        carry[f"_cf_{c}"] = F.last(f"_dl_{c}", ignorenulls=True).over(before_days)
+        carry[f"_cb_{c}"] = F.first(f"_df_{c}", ignorenulls=True).over(after_days)
+    days = df.groupBy("_day").agg(*per_day).withColumns(carry).select("_day", *carry)
+    local = {}
+    for c in cols:
+        local[f"_lf_{c}"] = F.last(c, ignorenulls=True).over(upto)
+        local[f"_lb_{c}"] = F.first(c, ignorenulls=True).over(after)
+    out = df.withColumns(local).join(days, "_day")
+    filled = {c: F.coalesce(F.col(f"_lf_{c}"), F.col(f"_cf_{c}"), F.col(f"_lb_{c}"), F.col(f"_cb_{c}")) for c in cols}
+    helper = [*local, *carry, "_day"]
+    return out.withColumns(filled).drop(*helper)
+
+
 def interval_key(c: Column) -> Column:
     return F.coalesce(c, F.lit(BEFORE_ALL).cast("timestamp_ntz"))
 
@@ -171,7 +204,7 @@ def weather_fill_table(left: DataFrame, weather: DataFrame, left_ts: str = spec.
     )
     table = table.join(used, FROM, "left")
     sources = table.select(FROM, *[F.when(F.col("_used"), F.col(m)).alias(m) for m in measures])
-    filled = backward_fill(forward_fill(sources, FROM, measures), FROM, measures)
+    filled = forward_then_backward_fill(sources, FROM, measures)
     filled, _ = broadcast_if_small(filled, limit)
     return filled
 

@@ -88,6 +88,10 @@ def run_experiment(spark: SparkSession, tables_dir: str, preset: str, horizon: s
     imp = training.percent_importance(run) if presets.MODEL_PRESETS[preset]["prune"] else training.gain_importance(run)
     write_small_sorted_csv(imp, f"{folder}/importance", [F.col("Importance").desc(), F.col("Feature")])
     log.info("experiment %s %s: training took %.1f s", preset, horizon, run.train_seconds)
+    summary = spark.createDataFrame(
+        [(preset, horizon, run.curve.best, run.curve.rounds_fitted, float(run.train_seconds))],
+        "preset string, horizon string, best_round int, rounds_followed int, train_seconds double")
+    write_csv(summary.coalesce(1), f"{folder}/training")
     metrics = evaluation.regression_metrics(predictions)
     return metrics.select(
         F.lit(preset).alias("preset"), F.lit(horizon).alias("horizon"),

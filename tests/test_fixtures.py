@@ -158,3 +158,18 @@ def test_r2_edge_cases(spark):
     assert evaluation.regression_metrics(one).first()["r2"] is None
     zero = spark.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "Actual double, Predicted double")
     assert evaluation.regression_metrics(zero).first()["smape"] == 0.0
+
+
+def test_one_pass_fill_equals_forward_then_backward(spark):
+    from gridcast.operators.align import backward_fill, forward_fill, forward_then_backward_fill
+
+    # Made-up values with gaps at the start, inside a day and across days.
+    rows = [(dt.datetime(2024, 1, d, h), v, w) for d, h, v, w in [
+        (1, 1, None, None), (1, 5, None, 2.0), (1, 9, 3.0, None), (2, 0, None, None), (2, 7, 4.0, None),
+        (4, 3, None, 6.0), (4, 8, None, None), (5, 1, 9.0, None)]]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, a double, b double")
+    one = forward_then_backward_fill(df, "t", ["a", "b"]).orderBy("t").collect()
+    two = backward_fill(forward_fill(df, "t", ["a", "b"]), "t", ["a", "b"]).orderBy("t").collect()
+    assert [(r["a"], r["b"]) for r in one] == [(r["a"], r["b"]) for r in two]
+    assert [r["a"] for r in one] == [3.0, 3.0, 3.0, 3.0, 4.0, 4.0, 4.0, 9.0]
+    assert [r["b"] for r in one] == [2.0, 2.0, 2.0, 2.0, 2.0, 6.0, 6.0, 6.0]
