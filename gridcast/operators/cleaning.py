@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridcast import spec
 from gridcast.functions.checks import missing, reading_failure
 from gridcast.functions.timeparts import parse_reading_time
+from gridcast.operators.sizing import materialize
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def dense_rank0(values: DataFrame, col: str, out: str = "code") -> DataFrame:
     """
     distinct = values.select(col).distinct()
     # Materialized so the per-task counts and the local numbers see one partitioning.
-    ranged = distinct.repartitionByRange(col).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = materialize(distinct.repartitionByRange(col).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(

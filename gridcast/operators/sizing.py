@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.sources.workspace import checkpoint_root
+
 # Largest side broadcast to every task, in rows. Small dimension tables (weather
 # intervals, meter dictionaries, per-chunk summaries of modest data) stay under it.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cuts the lineage of a small, reused table by writing it to the checkpoint folder."""
+    """Cuts the lineage of a reused table by writing it to the session's checkpoint
+    folder (shared storage), so lost executors never force a recompute from scratch."""
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from gridcast import presets, spec
 from gridcast.functions.errors import clip_below
+from gridcast.operators.sizing import materialize
 
 LABEL = "label"
 FEATURES_VECTOR = "features"
@@ -197,19 +198,19 @@ def train_preset(labelled: DataFrame, codes: DataFrame, preset_name: str, horizo
     data = with_label(labelled.where(F.col(target).isNotNull()), target)
     features = (pruned_features(labelled.columns, target, horizon) if preset["prune"]
                 else feature_columns(labelled.columns, target))
-    roles = split_roles(data, codes).checkpoint()
+    roles = materialize(split_roles(data, codes))
     train_m = roles.where("role = 'train'").select(spec.METER)
     test_m = roles.where("role = 'test'").select(spec.METER)
     # Both meter lists hold at most the meter count of the table and one side at most n_train.
-    train = data.join(F.broadcast(train_m), spec.METER, "left_semi").checkpoint()
-    test = data.join(F.broadcast(test_m), spec.METER, "left_semi").checkpoint()
+    train = materialize(data.join(F.broadcast(train_m), spec.METER, "left_semi"))
+    test = materialize(data.join(F.broadcast(test_m), spec.METER, "left_semi"))
     valid_m = validation_meters(roles)
     if valid_m.count() > 0:
         fit = train.join(F.broadcast(valid_m), spec.METER, "left_anti")
         valid = train.join(F.broadcast(valid_m), spec.METER, "left_semi")
     else:
         fit, valid = train, train
-    fit = fit.repartition(training_partitions(fit)).checkpoint()
+    fit = materialize(fit.repartition(training_partitions(fit)))
     started = time.time()
     curve, model = early_stopping(fit, valid, features, preset)
     seconds = time.time() - started

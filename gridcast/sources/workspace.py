@@ -14,15 +14,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the warehouse folder when unset."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``). When the session has
+    none, the context's checkpoint folder is used, and when that is unset too, one is
+    set under the warehouse folder (the setting itself cannot change at run time)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not root:
         current = sc.getCheckpointDir()
         if current:
-            return current.rsplit("/", 1)[0]
+            # The context adds one random sub-folder per application.
+            return current.rstrip("/").rsplit("/", 1)[0]
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
