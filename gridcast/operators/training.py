@@ -7,8 +7,8 @@ all null) by a SQL stage stored in the pipeline, so scoring reuses the same fill
 MLlib's boosting moves each tree by twice ``stepSize`` times its fit, so a
 preset's learning rate is halved. Early stopping follows the validation error of
 held-out training meters round by round: a fit of ``R`` rounds gives the whole
-curve at once (``evaluateEachIteration``); ``R`` grows until the best round plus
-the patience fits in it (or the round limit is reached). The kept model is that
+curve at once (``evaluateEachIteration``); ``R`` doubles (jumping to the round
+limit once it is within reach) until the best round plus the patience fits in it. The kept model is that
 fit cut at the best round: its first trees with their weights, rebuilt with
 ``GBTRegressionModel``'s public constructor, so nothing is refit.
 """
@@ -151,7 +151,9 @@ def early_stopping(fit: DataFrame, valid: DataFrame, features: list[str],
         if best + patience <= rounds or rounds >= limit:
             kept = PipelineModel(stages=[*model.stages[:2], first_trees(model.stages[2], best)])
             return StoppingCurve(rmse, best, patience, limit), kept
-        rounds = min(limit, rounds * 2)
+        # Double the budget; when that would come close to the limit, fit the limit
+        # directly instead of paying for one more intermediate fit.
+        rounds = limit if rounds * 3 > limit else rounds * 2
 
 
 @dataclass
