@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import presets, spec
@@ -361,20 +361,26 @@ def write_target_datasets(labelled: DataFrame, path: str) -> DataFrame:
     """Writes one table per horizon under ``path/<horizon>``: every master column plus
     that target, unlabelled rows dropped. ``labelled`` is the master with all four
     targets (``master_frame(..., targets=True)``), read once from a materialized copy.
-    Returns the per-horizon summary read back from the stored tables."""
+
+    Each table's summary (rows, columns, mean, min and max of the target) is observed
+    while it is written, so no table is read back.
+    """
     spark = labelled.sparkSession
     labelled = materialize(labelled)
-    summaries = []
+    rows = []
     for horizon, target in presets.TARGETS.items():
-        out = labelled.select(*MASTER_COLUMNS, F.col(target))
-        out = out.where(F.col(target).isNotNull())
-        write_table(out, f"{path}/{horizon}", cluster_by=[spec.METER, spec.TIME])
-        stored = spark.read.parquet(f"{path}/{horizon}")
-        summaries.append(target_summary(stored, horizon, target))
-    result = summaries[0]
-    for sdf in summaries[1:]:
-        result = result.unionByName(sdf)
-    return result
+        out = labelled.select(*MASTER_COLUMNS, F.col(target)).where(F.col(target).isNotNull())
+        # Observed above the range exchange: its key sampling reads the rows too.
+        clustered = out.repartitionByRange(spec.METER, spec.TIME).sortWithinPartitions(spec.METER, spec.TIME)
+        seen = Observation(f"target_{horizon}")
+        observed = clustered.observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.avg(target).cast("double").alias("mean"),
+            F.min(target).cast("double").alias("min"), F.max(target).cast("double").alias("max"))
+        write_table(observed, f"{path}/{horizon}")
+        m = seen.get
+        rows.append((horizon, int(m["rows"]), len(out.columns), m["mean"], m["min"], m["max"]))
+    return spark.createDataFrame(
+        rows, "horizon string, rows bigint, columns int, mean double, min double, max double")
 
 
 def target_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
