@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from gridcast.operators.series import CHUNK, HALO, ChunkedSeries
 
 
-
 def _alpha(span: int) -> float:
     return 2.0 / (span + 1.0)
 

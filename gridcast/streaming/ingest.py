@@ -19,6 +19,7 @@ Every job runs with ``availableNow`` and can be restarted from its checkpoint.
 from __future__ import annotations
 
 import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ from gridcast.operators.cleaning import valid_readings
 from gridcast.sources.readings import NEWER_EXPORT, OLDER_EXPORT, READINGS_SCHEMA, read_weather, table_path
 from gridcast.sources.sinks import write_table
 
-
 BATCH = "batch_id"
 
 
