@@ -40,3 +40,14 @@ def test_asof_join_avoids_nested_loops(spark, sf001):
     text = plan(stages.weather_asof_join(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "BroadcastHashJoin" in text
+
+
+def test_features_shuffle_the_readings_twice(spark, sf001):
+    # One exchange by (meter, hour) for dedup and numbering, one by (meter, chunk)
+    # for all history windows; everything else is small or broadcast.
+    text = plan(features.trailing_energy_sums(spark, sf001))
+    args = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    by_chunk = [a for a in args if "_chunk" in a]
+    by_hour = [a for a in args if "_bucket" in a and "meter" in a]
+    assert len(by_chunk) == 1
+    assert by_hour

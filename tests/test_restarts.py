@@ -35,3 +35,13 @@ def test_stream_restart_emits_nothing_twice(spark, sf001):
     first = streams.stream_dedup_readings(spark, sf001).count()
     second = streams.stream_dedup_readings(spark, sf001)
     assert second.count() == first == second.distinct().count()
+
+
+def test_stateful_streams_restart_without_double_counting(spark, sf001):
+    keys = {"hourly": ["meter", "hour_start"], "state": ["meter"]}
+    first_hourly = streams.stream_hourly_consumption(spark, sf001).toPandas()
+    first_state = streams.stream_meter_latest_state(spark, sf001).toPandas()
+    again_hourly = streams.stream_hourly_consumption(spark, sf001)
+    again_state = streams.stream_meter_latest_state(spark, sf001)
+    assert_matches(again_hourly, first_hourly, keys["hourly"], rel=1e-12, abs_tol=1e-12)
+    assert_matches(again_state, first_state, keys["state"], rel=1e-12, abs_tol=1e-12)
