@@ -106,10 +106,9 @@ def clean_readings_job(raw: RawTables, path: str) -> DataFrame:
     """Writes the stage-1 table (replacing any earlier one) and its cleaning report,
     and returns the stored table."""
     spark = raw.older.sparkSession
-    report = cleaning_report(raw)
-    write_table(report.coalesce(1), f"{path}_report")
-    for row in spark.read.parquet(f"{path}_report").collect():
-        log.info("clean_readings report: %s", row.asDict())
+    report = cleaning_report(raw).first()
+    log.info("clean_readings report: %s", report.asDict())
+    write_table(spark.createDataFrame([report]).coalesce(1), f"{path}_report")
     write_table(clean_readings_frame(raw), path, cluster_by=[spec.METER, spec.TIME])
     return spark.read.parquet(path)
 

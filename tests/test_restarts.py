@@ -45,3 +45,9 @@ def test_stateful_streams_restart_without_double_counting(spark, sf001):
     again_state = streams.stream_meter_latest_state(spark, sf001)
     assert_matches(again_hourly, first_hourly, keys["hourly"], rel=1e-12, abs_tol=1e-12)
     assert_matches(again_state, first_state, keys["state"], rel=1e-12, abs_tol=1e-12)
+
+
+def test_quarantine_stream_restart_emits_nothing_twice(spark, sf001):
+    first = streams.stream_quarantine_bad_readings(spark, sf001).toPandas()
+    again = streams.stream_quarantine_bad_readings(spark, sf001).toPandas()
+    assert len(first) == len(again) > 0
