@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import mixing, sharding, simhash
+from gridcast.llm import mixing, quality, sharding, simhash, toxicity, warc
+from gridcast.llm.storage import new_folder, stored
+
+#: Labelled texts that the toxicity classifier learns from, at most.
+TRAINING_TEXTS = 10_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +26,40 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
                          sharding.shard_of(F.col("doc_id"), shards + 1).alias("grown_shard"))
 
 
+def archived_pages(spark: SparkSession, tables_dir: str, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
+    """Writes all pages to web archives and lists the records found in them."""
+    folder = new_folder(spark, "warc")
+    warc.write_warc(table(spark, tables_dir, "pages"), "page_id", "url", "html", folder, date)
+    found = warc.read_warc(spark, folder, with_payload=False).where(F.col("gap_reason").isNull())
+    return found.select(F.col("key").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.col("refers_to").cast("long").alias("refers_to"), "archive", "start", "end")
+
+
+def in_fifth(doc_id: str) -> Column:
+    """True for a fixed fifth of all documents, which no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_TEXTS) -> toxicity.Model:
+    """Learns from the labels of four fifths of the documents."""
+    known = labels.where(~in_fifth("doc_id"))
+    return toxicity.train(*toxicity.labelled_sample(docs, known, "doc_id", "text", "toxic", max_rows))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, from its text alone."""
+    docs = table(spark, tables_dir, "documents")
+    model = toxicity_model(docs, table(spark, tables_dir, "labels"))
+    return toxicity.scored(docs, model, "doc_id", "text").select(
+        F.col("id").alias("doc_id"), in_fifth("id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures each document and keeps good ones from hosts that seldom fail."""
+    measured = stored(quality.measured(table(spark, tables_dir, "documents"), "doc_id", "source", "text"), "measured")
+    return quality.judged(measured).withColumnsRenamed({"id": "doc_id", "host": "source"})
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest document it is linked with."""
     prints = simhash.fingerprints(table(spark, tables_dir, "documents"), "doc_id", "text", shingle_words=3)
