@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import mixing, quality, sharding, simhash, toxicity, warc
+from gridcast.llm import lines, mixing, neighbours, quality, sharding, simhash, tokens, toxicity, warc
 from gridcast.llm.storage import new_folder, stored
 
 #: Labelled texts that the toxicity classifier learns from, at most.
@@ -60,6 +63,27 @@ def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judged(measured).withColumnsRenamed({"id": "doc_id", "host": "source"})
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The nearest vectors, by inner product, of every twentieth vector."""
+    found = neighbours.nearest(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, k)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes all documents as files of token ids and lists what the files hold."""
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    folder = new_folder(spark, "tokens")
+    tokens.write_tokens(table(spark, tables_dir, "documents"), "doc_id", "text", tokenizer, 1, folder)
+    return tokens.with_starts(tokens.read_tokens(spark, folder, digest=True)).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus."""
+    found = lines.without_repeated_lines(table(spark, tables_dir, "documents"), "doc_id", "text")
+    return found.select("row.doc_id", F.col("kept_text").alias("text"), "dropped_lines")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest document it is linked with."""
     prints = simhash.fingerprints(table(spark, tables_dir, "documents"), "doc_id", "text", shingle_words=3)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridcast.sources.workspace import checkpoint_root
 
@@ -23,3 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Bytes of Parquet up to which ``sized`` has a table sent to all tasks.
+BROADCAST_BYTES = 4 << 20
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """Marks a stored table for broadcast if its files are small, else leaves it as it is.
+
+    It spares a shuffle of whole texts; a larger table is joined by shuffle."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
