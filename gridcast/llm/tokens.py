@@ -10,9 +10,13 @@ first; the data bytes hold the ranks themselves, low byte first. All numbers are
 
 from __future__ import annotations
 
+import gc
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -78,29 +82,76 @@ def read_blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         yield keys, counts, unpack(control, data, ids)
 
 
+#: Letters, single digits and runs of ASCII marks: a word made of these is cut there before encoding.
+PLAIN_PARTS = re.compile(r"[^\W\d_]+|[0-9]|[!-/:-@\[-`{-~]+")
+#: Cuts differ around apostrophes and special tokens; lower case, for these capitals.
+NOT_PLAIN = re.compile("'|<\\||\u03a3|\u0130")
+
+
+class WordIndex(dict):
+    """Numbers words in the order of their first appearance and lists the new ones."""
+
+    def __init__(self, known=()):
+        super().__init__(known)
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Encodes texts word by word, as the tokenizer never joins across white space.
 
-    The ids of words seen before are remembered, which spares most of the work."""
+    The ids of words seen before are remembered, which spares most of the work. When
+    there are too many, the first third stays, as frequent words come early. A line end,
+    which no word holds, stands for the end of a text."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.forget()
+        self.known = WordIndex({b"\n": 0})
+        self.parts: dict[str, tuple[int, ...]] = {}
+        self.letters: dict[str, str] = {}
+        self.pool, self.used = np.full(1 << 16, end_id, dtype=np.uint32), 1
+        self.starts, self.sizes = np.zeros(1 << 14, dtype=np.int64), np.ones(1 << 14, dtype=np.int64)
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.pool, self.used = np.zeros(1 << 16, dtype=np.uint32), 0
-        self.starts, self.sizes = np.zeros(1 << 14, dtype=np.int64), np.zeros(1 << 14, dtype=np.int64)
+        keep = MEMORY_WORDS // 3
+        self.used = int(self.starts[keep])
+        self.known = WordIndex(islice(self.known.items(), keep))
+        self.parts = {}
+
+    def part_ids(self, part: str) -> tuple[int, ...]:
+        """The ids of a run of letters, a digit or a run of marks, in lower case."""
+        if (ids := self.parts.get(part)) is None:
+            spelled = part
+            if not part.isascii():
+                for letter in part:
+                    if letter not in self.letters:
+                        self.letters[letter] = "".join(s for s, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+                spelled = "".join(map(self.letters.__getitem__, part))
+            ids = self.parts[part] = tuple(token.id for token in self.tokenizer.model.tokenize(spelled))
+        return ids
+
+    def word_ids(self, word: str) -> Sequence[int]:
+        lower = word.lower()
+        if lower.isascii() and lower.isalpha():
+            return self.part_ids(lower)
+        parts = PLAIN_PARTS.findall(lower)
+        if (sum(map(len, parts)) == len(lower) and not NOT_PLAIN.search(word) and is_normalized("NFC", word)
+                and all(part.isascii() or part.isalpha() for part in parts)):
+            return [i for part in parts for i in self.part_ids(part)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
 
     def learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [e.ids for e in found]
+        ids = [self.word_ids(w.decode()) for w in words]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for own in ids for i in own), np.uint32, int(sizes.sum()))
-        n, end = len(self.known), self.used + len(flat)
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        n, end = len(self.known) - len(words), self.used + len(flat)
         while end > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
         while n + len(words) > len(self.sizes):
@@ -109,28 +160,48 @@ class WordEncoder:
         self.pool[self.used:end] = flat
         self.sizes[n:n + len(words)] = sizes
         self.starts[n:n + len(words)] = self.used + np.cumsum(sizes) - sizes
-        self.known.update(zip(words, range(n, n + len(words))))
         self.used = end
 
-    def encode(self, texts: list[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in turn, each closed by ``end_id``, and their numbers."""
+    def numbers(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words and text ends in turn, and where each text ends."""
         if len(self.known) > MEMORY_WORDS:
             self.forget()
-        split = [text.split() if text else [] for text in texts]
-        new = dict.fromkeys(w for words in split for w in words if w not in self.known)
-        if new:
-            self.learn(list(new))
-        at = np.fromiter((self.known[w] for words in split for w in words), np.int64)
+        # Nothing here refers back to itself; looking for cycles would take a third of the time.
+        gc.disable()
+        number, at, upto = self.known.__getitem__, [], []
+        for text in texts:
+            if text:
+                at += map(number, text.split())
+            at.append(0)
+            upto.append(len(at))
+        if self.known.new:
+            self.learn(self.known.new)
+            self.known.new = []
+        gc.enable()
+        return np.array(at, dtype=np.int64), np.array(upto, dtype=np.int64)
+
+    def expanded(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered words, and how many there are up to the end of each word."""
         size = self.sizes[at]
-        words_upto = np.cumsum([len(words) for words in split])
-        ids_upto = np.concatenate([[0], np.cumsum(size)])
-        counts = np.diff(ids_upto[words_upto], prepend=0)
-        ids = self.pool[np.repeat(self.starts[at] - ids_upto[:-1], size) + np.arange(ids_upto[-1])]
-        return np.insert(ids, ids_upto[words_upto], np.uint32(end_id)), counts + 1
+        upto = np.cumsum(size)
+        return self.pool[np.repeat(self.starts[at] - upto + size, size) + np.arange(len(at) and upto[-1])], upto
+
+    def encode(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in turn, each closed by the end id, and their numbers."""
+        at, ends = self.numbers(texts)
+        ids, upto = self.expanded(at)
+        return ids, np.diff(upto[ends - 1], prepend=0)
+
+    def count(self, texts: list[bytes | None], size: int) -> np.ndarray:
+        """How often each of ``size`` ids occurs in the texts."""
+        times = np.bincount(self.numbers(texts)[0])
+        used = np.flatnonzero(times)
+        ids, _ = self.expanded(used)
+        return np.bincount(ids, np.repeat(times[used], self.sizes[used]), size).astype(np.int64)
 
 
-def encoder(tokenizer_json: str) -> WordEncoder:
-    return worker_memo(f"words_{zlib.crc32(tokenizer_json.encode())}", lambda: WordEncoder(tokenizer_json))
+def encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
+    return worker_memo(f"words_{zlib.crc32(tokenizer_json.encode())}_{end_id}", lambda: WordEncoder(tokenizer_json, end_id))
 
 
 def ids_by_frequency(docs: DataFrame, text_col: str, tokenizer_json: str, end_id: int) -> np.ndarray:
@@ -140,20 +211,17 @@ def ids_by_frequency(docs: DataFrame, text_col: str, tokenizer_json: str, end_id
     from tokenizers import Tokenizer
 
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    size = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
 
     def count(batches):
-        total = np.zeros(1, dtype=np.int64)
+        words, total = encoder(shared.value, end_id), np.zeros(size, dtype=np.int64)
         for part in blocks(batches, "text"):
-            ids, _ = encoder(shared.value).encode(part.column("text").to_pylist(), end_id)
-            own = np.bincount(ids, minlength=len(total))
-            own[:len(total)] += total
-            total = own
+            total += words.count(part.column("text").to_pylist(), size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["token", "n"])
 
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))
     found = texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    size = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
     counts = np.zeros(size, dtype=np.int64)
     counts[found.column("token").to_numpy()] = found.column("n").to_numpy()
     return np.lexsort((np.arange(size), -counts)).astype(np.uint32)
@@ -174,9 +242,9 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: st
     shared = spark.sparkContext.broadcast((tokenizer_json, ranks))
 
     def write(batches):
-        words, rank_of = encoder(shared.value[0]), shared.value[1]
+        words, rank_of = encoder(shared.value[0], end_id), shared.value[1]
         for part in blocks(batches, "text"):
-            ids, counts = words.encode(part.column("text").to_pylist(), end_id)
+            ids, counts = words.encode(part.column("text").to_pylist())
             block = block_bytes(part.column("key").to_numpy(), counts, rank_of[ids])
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
 
