@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import lines, mixing, neighbours, quality, sharding, simhash, tokens, toxicity, warc
+from gridcast.llm import lines, mixing, neighbours, pieces, quality, sharding, simhash, tokens, toxicity, warc
 from gridcast.llm.storage import new_folder, stored
 
 #: Labelled texts that the toxicity classifier learns from, at most.
@@ -84,6 +84,17 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("row.doc_id", F.col("kept_text").alias("text"), "dropped_lines")
 
 
+def segmentations(docs: DataFrame, k: int = 2, tokenizer_dir: str | None = None) -> DataFrame:
+    """``k`` different segmentations of each document into pieces, with their probabilities."""
+    model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    return pieces.sampled(docs, "doc_id", "text", model, k).withColumnRenamed("id", "doc_id")
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sampled segmentations of all documents."""
+    return segmentations(table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest document it is linked with."""
     prints = simhash.fingerprints(table(spark, tables_dir, "documents"), "doc_id", "text", shingle_words=3)
