@@ -36,3 +36,16 @@ def worker_memo(name: str, make: Callable[[], object]) -> object:
     if not hasattr(memo, name):
         setattr(memo, name, make())
     return getattr(memo, name)
+
+
+class WordIndex(dict):
+    """Numbers words in the order of their first appearance and lists the new ones."""
+
+    def __init__(self, known=()):
+        super().__init__(known)
+        self.new: list = []
+
+    def __missing__(self, word) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number

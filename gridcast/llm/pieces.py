@@ -12,6 +12,7 @@ all places where the word occurs.
 
 from __future__ import annotations
 
+import gc
 import math
 import re
 
@@ -21,13 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.llm.blocks import blocks, worker_memo
+from gridcast.llm.blocks import WordIndex, blocks, worker_memo
 
 SPACE = "▁"
-#: Parts of a text that pieces never cross.
+#: Letters, and all else but spaces and line ends.
+LETTERS, OTHERS = r"[^\W\d_]", rf"(?:[\d_]|[^\w{SPACE}\n])"
+#: Parts of a text that pieces never cross: words with the spaces before them, or in
+#: vocabularies that don't mix letters with other signs in a piece, runs of one kind.
 UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
+RUNS = re.compile(f"\n|{SPACE}*{LETTERS}+|{SPACE}*{OTHERS}+|{SPACE}+")
 #: Words whose lattices a worker remembers before it starts afresh.
-MEMORY_WORDS = 120_000
+MEMORY_WORDS = 250_000
 
 
 class Pieces:
@@ -53,6 +58,7 @@ class Pieces:
                 plain.append((piece, i, processor.get_score(i)))
         if any("\n" in p or SPACE in p.lstrip(SPACE) for p, _, _ in plain):
             raise ValueError("the vocabulary has pieces that go on after a space or hold a line end")
+        self.units = RUNS if all(len(RUNS.findall(p)) == 1 for p, _, _ in plain) else UNITS
         # Scores of merges only rank the pieces; frequencies fall about as the rank rises.
         ranks = all(s == int(s) and s <= 0 for _, _, s in plain)
         for piece, i, score in plain:
@@ -90,9 +96,18 @@ class Lattices:
         self.forget()
 
     def forget(self) -> None:
-        self.words: dict[str, int] = {}
-        self.nodes = np.zeros((0,), dtype=np.int64)
-        self.target, self.piece, self.upto, self.share = (np.zeros(0, dtype=d) for d in (np.int64, np.int64, np.float64, np.float64))
+        self.words = WordIndex()
+        self.room = {"first": np.zeros(1 << 16, np.int32), "nodes": np.zeros(1 << 16, np.int32), "target": np.zeros(1 << 17, np.int32), "piece": np.zeros(1 << 17, np.int32),
+                     "upto": np.zeros(1 << 17), "share": np.zeros(1 << 17)}
+        self.first, self.nodes, self.target, self.piece, self.upto, self.share = (a[:0] for a in self.room.values())
+
+    def append(self, name: str, new: np.ndarray) -> None:
+        """Adds to an array that has room to grow, so that adding little costs little."""
+        used = len(getattr(self, name))
+        while used + len(new) > len(self.room[name]):
+            self.room[name] = np.concatenate([self.room[name], np.zeros_like(self.room[name])])
+        self.room[name][used:used + len(new)] = new
+        setattr(self, name, self.room[name][:used + len(new)])
 
     def add(self, words: list[str]) -> None:
         """Appends the lattices of new words."""
@@ -101,32 +116,37 @@ class Lattices:
         word_ends = np.cumsum(sizes)
         left = np.repeat(word_ends, sizes) - np.arange(len(chars))  # characters up to the word's end
         begin, length, piece, weight = self.arcs_from(chars, left)
-        # Ways to go on are summed up from the words' ends: first all last characters, then those before.
-        order = np.lexsort((length, begin, left[begin]))
+        order = np.argsort(begin, kind="stable")
         begin, length, piece, weight = begin[order], length[order], piece[order], weight[order]
+        # Ways to go on are summed up from the words' ends: first all last characters, then those before.
+        ahead = left[begin]
+        order = np.argsort(ahead.astype(np.uint16) if ahead.max() < 1 << 16 else ahead, kind="stable")
         rest, share = np.zeros(len(chars) + 1), np.zeros(len(begin))
-        steps = np.concatenate([[0], np.cumsum(np.bincount(left[begin])[1:])])
-        for start, end in zip(steps[:-1].tolist(), steps[1:].tolist()):
-            own = begin[start:end]
+        rest_of = begin + length
+        last = ahead == length
+        rest_of[last] = len(chars)  # always 0: nothing is left
+        steps = np.concatenate([[0], np.cumsum(np.bincount(ahead)[1:])]).tolist()
+        for start, end in zip(steps[:-1], steps[1:]):
+            if start == end:
+                continue
+            arcs = order[start:end]
+            own = begin[arcs]
             first = np.flatnonzero(np.diff(own, prepend=-1))
             count = np.diff(first, append=end - start)
-            ways = weight[start:end] + np.where(left[own] > length[start:end], rest[own + length[start:end]], 0.0)
+            ways = weight[arcs] + rest[rest_of[arcs]]
             top = np.maximum.reduceat(ways, first)
             ways = np.exp(ways - np.repeat(top, count))
             total = np.add.reduceat(ways, first)
-            share[start:end] = ways / np.repeat(total, count)
+            share[arcs] = ways / np.repeat(total, count)
             rest[own[first]] = top + np.log(total)
-        order = np.argsort(begin, kind="stable")
-        begin, length, piece, share = begin[order], length[order], piece[order], share[order]
         first = np.flatnonzero(np.diff(begin, prepend=-1))
         upto = np.cumsum(share)
         upto -= np.repeat(upto[first] - share[first], np.diff(first, append=len(begin)))
         upto[np.append(first[1:], len(begin)) - 1] = 2.0
         node, arc = len(self.nodes), len(self.target)
-        self.words.update(zip(words, (node + word_ends - sizes).tolist()))
-        target = np.where(left[begin] > length, node + begin + length, -1)
-        for name, new in (("nodes", arc + first), ("target", target), ("piece", piece), ("upto", upto), ("share", share)):
-            setattr(self, name, np.concatenate([getattr(self, name), new]))
+        target = np.where(last, -1, node + begin + length)
+        for name, new in (("first", node + word_ends - sizes), ("nodes", arc + first), ("target", target), ("piece", piece), ("upto", upto), ("share", share)):
+            self.append(name, new)
 
     def arcs_from(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
         """Start, length, piece and weight of each piece that fits anywhere.
@@ -151,11 +171,20 @@ class Lattices:
         found.append((odd, np.ones(len(odd), dtype=np.int64), -1 - chars[odd], np.full(len(odd), pieces.rare)))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    def starts(self, units: list[str]) -> np.ndarray:
-        new = dict.fromkeys(u for u in units if u not in self.words)
-        if new:
-            self.add(list(new))
-        return np.fromiter(map(self.words.__getitem__, units), np.int64, len(units))
+    def starts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The first node of each word of all texts in turn, and the texts' numbers of words."""
+        # Nothing here refers back to itself; looking for cycles would take much of the time.
+        gc.disable()
+        split, number, at, upto = self.pieces.units.findall, self.words.__getitem__, [], [0]
+        for text in texts:
+            if text:
+                at += map(number, split(SPACE + text.replace(" ", SPACE)))
+            upto.append(len(at))
+        if self.words.new:
+            self.add(self.words.new)
+            self.words.new = []
+        gc.enable()
+        return self.first[np.array(at, dtype=np.int64)].astype(np.int64), np.diff(upto)
 
 
 def uniform(key: np.ndarray, stream: int) -> np.ndarray:
@@ -225,13 +254,11 @@ def sample_block(lattices: Lattices, texts: list[str | None], keys: np.ndarray,
     """``(text, sample, ids, log probability, inclusion probability)`` for a block of texts."""
     if len(lattices.words) > MEMORY_WORDS:
         lattices.forget()
-    units = [UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-    sizes = np.array([len(u) for u in units], dtype=np.int64)
+    start, sizes = lattices.starts(texts)
     results = [(i, 1, np.zeros(0, np.int64), 0.0, 1.0) for i in np.flatnonzero(sizes == 0)]
     filled = np.flatnonzero(sizes)
     if not len(filled):
         return results
-    start = lattices.starts([u for own in units for u in own])
     first_unit = np.cumsum(sizes) - sizes
     place = np.arange(len(start)) - np.repeat(first_unit, sizes)
     unit_keys = np.repeat(keys, sizes) + place.astype(np.uint64) * np.uint64(0xE7037ED1A0B428DB)
@@ -275,7 +302,7 @@ def next_sample(lattices, samples, texts, owner, at, best, start, last_unit, uni
         row = int(np.searchsorted(sample.texts, text))
         begin, passed = int(sample.starts[row]), sample.arcs[place]
         taken = sample.taken.pop((text, place), []) + [int(passed)]
-        node = np.searchsorted(lattices.nodes, passed, side="right") - 1
+        node = np.searchsorted(lattices.nodes, np.int32(passed), side="right") - 1
         end = lattices.nodes[node + 1] if node + 1 < len(lattices.nodes) else len(lattices.share)
         choices = [a for a in range(int(lattices.nodes[node]), int(end)) if a not in taken]
         upto = np.cumsum(lattices.share[choices])

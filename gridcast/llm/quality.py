@@ -96,13 +96,11 @@ def host_rates(documents: DataFrame) -> DataFrame:
     hosts = hosts.unpivot(["host", "documents"], list(RULES), "rule", "failures")
     hosts = stored(hosts, "host-failures")
     n, failed = F.col("documents"), F.col("failures")
-    means = hosts.groupBy("rule").agg((F.sum(failed) / F.sum(n)).alias("mean"), F.count("*").alias("hosts"),
-                                      F.sum(n).alias("all"), (F.sum(n * n) / F.sum(n)).alias("typical"))
-    spread = hosts.join(means, "rule").groupBy("rule", "mean").agg(
-        (F.sum(n * F.pow(failed / n - F.col("mean"), 2)) - (F.first("hosts") - 1) * F.col("mean") * (1 - F.col("mean"))).alias("extra"),
-        (F.first("all") - F.first("typical")).alias("weight"))
-    between = F.when(F.col("weight") > 0, F.col("extra") / F.col("weight")).otherwise(0.0)
-    prior = spread.withColumn("between", between).select(
+    means = hosts.groupBy("rule").agg((F.sum(failed) / F.sum(n)).alias("mean"))
+    # By chance alone, each host adds the variance of one document to this sum.
+    apart = n * F.pow(failed / n - F.col("mean"), 2) - F.col("mean") * (1 - F.col("mean"))
+    spread = hosts.join(means, "rule").groupBy("rule", "mean").agg((F.sum(apart) / F.sum(n)).alias("between"))
+    prior = spread.select(
         "rule", "mean", F.when(F.col("between") > 0, F.greatest(F.lit(0.0), F.col("mean") * (1 - F.col("mean")) / F.col("between") - 1))
         .alias("strength"))
     shrunk = (failed + F.col("mean") * F.col("strength")) / (n + F.col("strength"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.llm.blocks import blocks, worker_memo
+from gridcast.llm.blocks import WordIndex, blocks, worker_memo
 from gridcast.llm.storage import stored
 
 MARK = b"\x00end"
@@ -88,19 +88,6 @@ PLAIN_PARTS = re.compile(r"[^\W\d_]+|[0-9]|[!-/:-@\[-`{-~]+")
 NOT_PLAIN = re.compile("'|<\\||\u03a3|\u0130")
 
 
-class WordIndex(dict):
-    """Numbers words in the order of their first appearance and lists the new ones."""
-
-    def __init__(self, known=()):
-        super().__init__(known)
-        self.new: list[bytes] = []
-
-    def __missing__(self, word: bytes) -> int:
-        self.new.append(word)
-        self[word] = number = len(self)
-        return number
-
-
 class WordEncoder:
     """Encodes texts word by word, as the tokenizer never joins across white space.
 
