@@ -32,7 +32,7 @@ LETTERS, OTHERS = r"[^\W\d_]", rf"(?:[\d_]|[^\w{SPACE}\n])"
 UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 RUNS = re.compile(f"\n|{SPACE}*{LETTERS}+|{SPACE}*{OTHERS}+|{SPACE}+")
 #: Words whose lattices a worker remembers before it starts afresh.
-MEMORY_WORDS = 250_000
+MEMORY_WORDS = 150_000
 
 
 class Pieces:

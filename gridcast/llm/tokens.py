@@ -29,7 +29,7 @@ from gridcast.llm.storage import stored
 MARK = b"\x00end"
 HEAD_BYTES = 16
 #: Words whose ids a worker remembers before it starts afresh.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 1_200_000
 
 #: For each control byte, the bytes of its four ids.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
@@ -153,6 +153,8 @@ class WordEncoder:
         """The numbers of all words and text ends in turn, and where each text ends."""
         if len(self.known) > MEMORY_WORDS:
             self.forget()
+        if len(self.parts) > MEMORY_WORDS // 6:
+            self.parts = {}
         # Nothing here refers back to itself; looking for cycles would take a third of the time.
         gc.disable()
         number, at, upto = self.known.__getitem__, [], []
