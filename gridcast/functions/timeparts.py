@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from gridcast import presets
 
 # Fixed-width shape of reading times: yyyy-MM-dd HH:mm:ss.
-READING_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+READING_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # Fixed-width shape of weather times: yyyy-MM-ddTHH:mm.
-WEATHER_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$"
+WEATHER_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}\z"
 
 
 def _parse_shaped(text: Column | str, shape: str) -> Column:

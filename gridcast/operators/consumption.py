@@ -83,14 +83,15 @@ def missing_hours(weather: DataFrame) -> DataFrame:
 def temperature_correlation(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Per meter: the number of meter-hours paired with a weather row of exactly that
     hour and non-null temperature, and the Pearson correlation of hourly energy with
-    temperature (null below two pairs or with zero variance)."""
+    temperature (null below two pairs or with zero variance). Meters without a pair have 0 hours."""
     hourly = energy_by_period(rows, "hour")
     temps = weather.select(F.col(spec.WEATHER_TIME).alias("hour_start"), "Temperature") \
         .where(F.col("Temperature").isNotNull())
     temps, _ = broadcast_if_small(temps)
-    pairs = hourly.join(temps, "hour_start")
+    pairs = hourly.join(temps, "hour_start", "left")
+    paired_kwh = F.when(F.col("Temperature").isNotNull(), F.col("kwh"))
     out = pairs.groupBy(spec.METER).agg(
-        F.count(F.lit(1)).alias("hours"), F.corr("kwh", "Temperature").alias("_r"),
-        F.stddev_pop("kwh").alias("_sk"), F.stddev_pop("Temperature").alias("_st"))
+        F.count("Temperature").alias("hours"), F.corr(paired_kwh, "Temperature").alias("_r"),
+        F.stddev_pop(paired_kwh).alias("_sk"), F.stddev_pop("Temperature").alias("_st"))
     ok = (F.col("hours") >= 2) & (F.col("_sk") > 0) & (F.col("_st") > 0)
     return out.select(spec.METER, "hours", F.when(ok, F.col("_r")).alias("corr_temperature"))

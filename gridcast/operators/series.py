@@ -40,7 +40,8 @@ def bucketed_distinct(rows: DataFrame, s: SeriesSpec) -> DataFrame:
     The distinct step and the numbering window share this one exchange: both
     need rows clustered by (key, hour) or finer.
     """
-    keyed = rows.withColumn(BUCKET, hour_index(F.col(s.time)))
+    # Never null, or a join on the bucket filters one side and the exchange can't be shared.
+    keyed = rows.withColumn(BUCKET, F.coalesce(hour_index(F.col(s.time)), F.lit(0).cast("long")))
     return keyed.repartition(*[F.col(k) for k in s.keys], F.col(BUCKET)).dropDuplicates()
 
 

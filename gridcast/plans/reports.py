@@ -107,14 +107,10 @@ def consumption_temperature_correlation(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_distinct_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct meter texts over both exports: a HyperLogLog++ estimate (1% relative
-    standard deviation); small counts are confirmed exactly, which costs little
-    because a small count means a small distinct set."""
+    """Distinct meter texts over both exports, estimated by a sketch of fixed size that
+    merges across tasks (about 1% off for many meters, exact for a few)."""
     readings = load_raw(spark, tables_dir).readings()
-    estimate = readings.agg(F.approx_count_distinct(spec.METER, rsd=0.01).alias("n")).first()["n"]
-    if estimate < 10_000:
-        return readings.agg(F.count_distinct(spec.METER).cast("long").alias("distinct_meters"))
-    return spark.createDataFrame([(int(estimate),)], "distinct_meters bigint")
+    return readings.agg(F.hll_sketch_estimate(F.hll_sketch_agg(spec.METER, 14)).alias("distinct_meters"))
 
 
 def approx_consumption_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -233,9 +229,9 @@ _WEATHER = """, wx AS (
 """
 CONSUMPTION_TEMPERATURE_CORRELATION_SQL = _WEATHER + """
 , hourly AS (SELECT meter, date_trunc('hour', x_timestamp) AS h, sum(t_kwh) AS kwh FROM series GROUP BY ALL),
-pairs AS (SELECT meter, kwh, Temperature FROM hourly JOIN wx ON wx.wt = hourly.h WHERE Temperature IS NOT NULL)
-SELECT meter, count(*) AS hours,
-  CASE WHEN count(*) >= 2 AND stddev_pop(kwh) > 0 AND stddev_pop(Temperature) > 0 THEN corr(kwh, Temperature) END
+pairs AS (SELECT meter, kwh, Temperature FROM hourly LEFT JOIN wx ON wx.wt = hourly.h)
+SELECT meter, count(Temperature) AS hours,
+  CASE WHEN count(Temperature) >= 2 AND stddev_pop(kwh) FILTER (WHERE Temperature IS NOT NULL) > 0 AND stddev_pop(Temperature) > 0 THEN corr(kwh, Temperature) END
     AS corr_temperature
 FROM pairs GROUP BY meter
 """

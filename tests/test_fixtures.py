@@ -173,3 +173,26 @@ def test_one_pass_fill_equals_forward_then_backward(spark):
     assert [(r["a"], r["b"]) for r in one] == [(r["a"], r["b"]) for r in two]
     assert [r["a"] for r in one] == [3.0, 3.0, 3.0, 3.0, 4.0, 4.0, 4.0, 9.0]
     assert [r["b"] for r in one] == [2.0, 2.0, 2.0, 2.0, 2.0, 6.0, 6.0, 6.0]
+
+
+def test_distinct_meters_are_exact_for_few_and_close_for_many(spark, tmp_path):
+    from gridcast.plans.reports import approx_distinct_meters
+
+    columns = "meter string, x_timestamp string, t_kwh double, z_avg_voltage_volt double, z_avg_current_amp double, y_freq_hz double"
+    empty = spark.createDataFrame([], columns)
+    weather = "Timestamp string, Temperature double, Humidity double, Precipitation double, WindSpeed double, SurfacePressure double"
+    for n in (0, 99, 100_000):
+        folder = str(tmp_path / str(n))
+        rows = spark.range(n).selectExpr("concat('m', id) meter", *[f"CAST(NULL AS {c.split()[1]}) {c.split()[0]}" for c in columns.split(", ")[1:]])
+        rows.write.parquet(f"{folder}/meter_readings.parquet")
+        empty.write.parquet(f"{folder}/meter_readings_2021.parquet")
+        spark.createDataFrame([], weather).write.parquet(f"{folder}/weather_hourly.parquet")
+        found = approx_distinct_meters(spark, folder).first()[0]
+        assert found == n if n < 100 else abs(found - n) < 0.03 * n
+
+
+def test_a_time_with_a_line_end_is_no_time(spark):
+    from gridcast.functions.timeparts import parse_reading_time
+
+    rows = spark.createDataFrame([("2020-01-01 00:00:00",), ("2020-01-01 00:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_reading_time("t")).collect()] == [False, True]
