@@ -29,7 +29,7 @@ from gridcast.llm.storage import stored
 MARK = b"\x00end"
 HEAD_BYTES = 16
 #: Words whose ids a worker remembers before it starts afresh.
-MEMORY_WORDS = 1_200_000
+MEMORY_WORDS = 500_000
 
 #: For each control byte, the bytes of its four ids.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
