@@ -20,6 +20,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -181,36 +182,45 @@ class WordEncoder:
         ids, upto = self.expanded(at)
         return ids, np.diff(upto[ends - 1], prepend=0)
 
-    def count(self, texts: list[bytes | None], size: int) -> np.ndarray:
-        """How often each of ``size`` ids occurs in the texts."""
-        times = np.bincount(self.numbers(texts)[0])
-        used = np.flatnonzero(times)
-        ids, _ = self.expanded(used)
-        return np.bincount(ids, np.repeat(times[used], self.sizes[used]), size).astype(np.int64)
-
 
 def encoder(tokenizer_json: str, end_id: int) -> WordEncoder:
     return worker_memo(f"words_{zlib.crc32(tokenizer_json.encode())}_{end_id}", lambda: WordEncoder(tokenizer_json, end_id))
 
 
-def ids_by_frequency(docs: DataFrame, text_col: str, tokenizer_json: str, end_id: int) -> np.ndarray:
-    """All ids of the vocabulary, most frequent in the corpus first, then by id.
+def encoded(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: str, end_id: int, width: np.dtype) -> DataFrame:
+    """``(key, ids)`` for each document, ``ids`` being its ids as numbers of type ``width``."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    Each task sends one count per id, and the driver gets one per id of the vocabulary."""
-    from tokenizers import Tokenizer
+    def encode(batches):
+        words = encoder(shared.value, end_id)
+        for part in blocks(batches, "text"):
+            ids, counts = words.encode(part.column("text").to_pylist())
+            ends = np.cumsum(counts, dtype=np.int64) * width.itemsize
+            own = pa.Array.from_buffers(pa.binary(), len(ends), [
+                None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(ids.astype(width))])
+            yield pa.RecordBatch.from_arrays([part.column("key"), own], ["key", "ids"])
 
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    size = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
+    rows = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(encode, "key long, ids binary")
+
+
+def ids_of(part: pa.RecordBatch, width: np.dtype) -> np.ndarray:
+    """The ids of all documents of a slice of ``encoded``, in turn."""
+    return np.frombuffer(b"".join(part.column("ids").to_pylist()), width)
 
+
+def ids_by_frequency(documents: DataFrame, size: int, width: np.dtype) -> np.ndarray:
+    """All ``size`` ids of the vocabulary, most frequent in the corpus first, then by id.
+
+    Each task sends one count per id, and the driver gets one per id of the vocabulary."""
     def count(batches):
-        words, total = encoder(shared.value, end_id), np.zeros(size, dtype=np.int64)
-        for part in blocks(batches, "text"):
-            total += words.count(part.column("text").to_pylist(), size)
+        total = np.zeros(size, dtype=np.int64)
+        for part in blocks(batches, "ids"):
+            total += np.bincount(ids_of(part, width), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["token", "n"])
 
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    found = texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    found = documents.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size, dtype=np.int64)
     counts[found.column("token").to_numpy()] = found.column("n").to_numpy()
     return np.lexsort((np.arange(size), -counts)).astype(np.uint32)
@@ -222,24 +232,30 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer_json: st
     ``path/ids`` holds the blocks, in files whose names sort as their keys do, and
     ``path/ranking`` the id of each rank. A null text is an empty one: just ``end_id``.
     Keys are whole numbers; rows with a null key are an error. Repeated keys follow each
-    other in the order of their texts. Other columns are ignored."""
+    other in the order of their ids' bytes. Other columns are ignored.
+
+    Texts are encoded once. Their ids are stored, as their ranks are known only after all
+    are counted, and take less room than the texts, so that they are what is sorted."""
+    from tokenizers import Tokenizer
+
     spark = docs.sparkSession
-    ranking = ids_by_frequency(docs, text_col, tokenizer_json, end_id)
+    size = max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1)
+    width = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+    documents = stored(encoded(docs, id_col, text_col, tokenizer_json, end_id, width), "token-ids")
+    ranking = ids_by_frequency(documents, size, width)
     spark.createDataFrame([(i, int(token)) for i, token in enumerate(ranking)], "rank int, token int").coalesce(1).write.parquet(f"{path}/ranking")
     ranks = np.empty_like(ranking)
     ranks[ranking] = np.arange(len(ranking), dtype=np.uint32)
-    shared = spark.sparkContext.broadcast((tokenizer_json, ranks))
+    shared = spark.sparkContext.broadcast(ranks)
 
     def write(batches):
-        words, rank_of = encoder(shared.value[0], end_id), shared.value[1]
-        for part in blocks(batches, "text"):
-            ids, counts = words.encode(part.column("text").to_pylist())
-            block = block_bytes(part.column("key").to_numpy(), counts, rank_of[ids])
+        for part in blocks(batches, "ids"):
+            counts = pc.binary_length(part.column("ids")).to_numpy() // width.itemsize
+            block = block_bytes(part.column("key").to_numpy(), counts, shared.value[ids_of(part, width)])
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).cast("binary").alias("text"))
     # The text writer copies a string's bytes as they are, and puts the line separator behind them.
-    (rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInArrow(write, "block binary")
+    (documents.repartitionByRange("key").sortWithinPartitions("key", "ids").mapInArrow(write, "block binary")
      .select(F.col("block").cast("string")).write.option("lineSep", MARK.decode()).text(f"{path}/ids"))
 
 
