@@ -16,15 +16,15 @@ def with_missing_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return df.withColumns(new) if new else df
 
 
-def downcast(df: DataFrame, int_types: dict[str, str] | None = None) -> DataFrame:
-    """Doubles become floats; the columns named in ``int_types`` are cast to the given
-    integer type (for example ``tinyint`` or ``smallint``)."""
+def downcast(df: DataFrame, int_types: dict[str, str] | None = None, keep: Collection[str] = ()) -> DataFrame:
+    """Doubles become floats, but for the columns in ``keep``; the columns named in ``int_types``
+    are cast to the given integer type (for example ``tinyint`` or ``smallint``)."""
     int_types = int_types or {}
     out = []
     for c, t in df.dtypes:
         if c in int_types:
             out.append(df[c].cast(int_types[c]).alias(c))
-        elif t == "double":
+        elif t == "double" and c not in keep:
             out.append(df[c].cast("float").alias(c))
         else:
             out.append(df[c])

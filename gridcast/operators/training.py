@@ -1,16 +1,8 @@
-"""Boosted-tree training, early stopping, scoring and feature importance on MLlib.
-
-One distributed learner (MLlib's ``GBTRegressor``) runs three presets of depth,
-rate, sampling and patience. Missing features are filled with training means (0 for a column that is
-all null) by a SQL stage stored in the pipeline, so scoring reuses the same fill.
-
-MLlib's boosting moves each tree by twice ``stepSize`` times its fit, so a
-preset's learning rate is halved. Early stopping follows the validation error of
-held-out training meters round by round: a fit of ``R`` rounds gives the whole
-curve at once (``evaluateEachIteration``); ``R`` doubles (jumping to the round
-limit once it is within reach) until the best round plus the patience fits in it. The kept model is that
-fit cut at the best round: its first trees with their weights, rebuilt with
-``GBTRegressionModel``'s public constructor, so nothing is refit.
+"""Training runs: split by meter, early stopping, scoring and feature importance.
+
+Three presets of depth, rate, sampling and patience share one learner (``boosting``). Some
+training meters are held out to choose the number of rounds: fitting stops once their error
+hasn't fallen for the preset's patience, and the trees up to the best round are kept.
 """
 
 from __future__ import annotations
@@ -19,19 +11,15 @@ import math
 import time
 from dataclasses import dataclass, field
 
-from pyspark import SparkContext
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast import presets, spec
 from gridcast.functions.errors import clip_below
+from gridcast.operators.boosting import BoostedTrees, boost
 from gridcast.operators.sizing import materialize
 
 LABEL = "label"
-FEATURES_VECTOR = "features"
 
 
 def feature_columns(columns: list[str], target: str, drop: list[str] | None = None) -> list[str]:
@@ -46,15 +34,16 @@ def pruned_features(columns: list[str], target: str, horizon: str) -> list[str]:
 
 
 def split_roles(data: DataFrame, codes: DataFrame, n_train: int = presets.TRAIN_METERS) -> DataFrame:
-    """``meter, code, role`` for the meters of ``data``: the ``n_train`` smallest codes train,
+    """``meter, code, rows, role`` for the meters of ``data``: the ``n_train`` smallest codes train,
     the others test. When that would leave no test meter, one fewer trains than there
     are meters. The result has one row per meter."""
-    present = data.select(spec.METER).distinct().join(codes.select(spec.METER, "code"), spec.METER)
+    present = data.groupBy(spec.METER).agg(F.count(F.lit(1)).alias("rows")).join(
+        codes.select(spec.METER, "code"), spec.METER)
     n = present.count()
     k = n_train if n > n_train else max(1, n - 1)
     train = present.orderBy("code").limit(k).select(spec.METER, F.lit("train").alias("role"))
     return present.join(F.broadcast(train), spec.METER, "left").select(
-        spec.METER, "code", F.coalesce("role", F.lit("test")).alias("role"))
+        spec.METER, "code", "rows", F.coalesce("role", F.lit("test")).alias("role"))
 
 
 def validation_meters(roles: DataFrame, share: int = 5) -> DataFrame:
@@ -69,98 +58,27 @@ def validation_meters(roles: DataFrame, share: int = 5) -> DataFrame:
     return spark.createDataFrame([(m,) for m in held], f"{spec.METER} string")
 
 
-def fill_stage(train: DataFrame, features: list[str]) -> SQLTransformer:
-    """A pipeline stage that casts features to double and fills missing values with
-    the training means (0 for a column without values)."""
-    means = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features]).first().asDict()
-    parts = []
-    for c in features:
-        m = means.get(c)
-        m = 0.0 if m is None or (isinstance(m, float) and math.isnan(m)) else float(m)
-        parts.append(f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)), {m!r}) AS `_f_{c}`")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
-
-
-def gbt(preset: dict, rounds: int, seed: int = presets.SEED) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol=FEATURES_VECTOR, labelCol=LABEL, predictionCol="Predicted", lossType="squared",
-        maxIter=rounds, stepSize=preset["learning_rate"] / 2.0, maxDepth=preset["max_depth"],
-        minInstancesPerNode=preset["min_rows_per_leaf"], subsamplingRate=preset["row_sample"],
-        featureSubsetStrategy=str(preset["feature_sample"]) if preset["feature_sample"] < 1 else "all",
-        seed=seed, checkpointInterval=10,
-    )
-
-
-def pipeline(train: DataFrame, features: list[str], preset: dict, rounds: int) -> Pipeline:
-    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol=FEATURES_VECTOR)
-    return Pipeline(stages=[fill_stage(train, features), assembler, gbt(preset, rounds)])
-
-
 def with_label(df: DataFrame, target: str) -> DataFrame:
     return df.withColumn(LABEL, F.col(target).cast("double"))
 
 
 @dataclass
 class StoppingCurve:
-    """Validation RMSE after each round, and the best round (1-based; earliest on ties)."""
+    """Validation RMSE after each round fitted."""
 
     rmse: list[float]
-    best: int
-    patience: int
-    max_rounds: int
 
     @property
-    def rounds_fitted(self) -> int:
-        """Rounds followed: up to the best plus the patience, or the round limit."""
-        return min(len(self.rmse), self.best + self.patience, self.max_rounds)
-
-
-def first_trees(model: GBTRegressionModel, k: int) -> GBTRegressionModel:
-    """The ensemble cut after its first ``k`` trees (same trees, same weights)."""
-    if k >= model.getNumTrees:
-        return model
-    sc = SparkContext._active_spark_context
-    jvm, gateway = sc._jvm, sc._gateway
-    trees = model._java_obj.trees()
-    weights = model._java_obj.treeWeights()
-    tree_class = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    kept_trees = gateway.new_array(tree_class, k)
-    kept_weights = gateway.new_array(jvm.double, k)
-    for i in range(k):
-        kept_trees[i] = trees[i]
-        kept_weights[i] = weights[i]
-    java_model = jvm.org.apache.spark.ml.regression.GBTRegressionModel(model.uid, kept_trees, kept_weights)
-    cut = GBTRegressionModel(java_model)
-    cut._transfer_params_from_java()
-    return cut.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(model.getPredictionCol())
-
-
-def early_stopping(fit: DataFrame, valid: DataFrame, features: list[str],
-                   preset: dict) -> tuple[StoppingCurve, PipelineModel]:
-    """Finds the best round on ``valid`` with patience (see the module docstring) and
-    returns the curve and the fitted pipeline cut at the best round."""
-    patience = preset["patience"]
-    limit = preset["max_rounds"]
-    rounds = min(limit, max(2 * patience, 50))
-    while True:
-        model = pipeline(fit, features, preset, rounds).fit(fit)
-        prepared = PipelineModel(stages=model.stages[:2]).transform(valid)
-        errors = model.stages[2].evaluateEachIteration(prepared, "squared")
-        rmse = [math.sqrt(max(e, 0.0)) for e in errors]
-        best = min(range(len(rmse)), key=lambda i: (rmse[i], i)) + 1
-        if best + patience <= rounds or rounds >= limit:
-            kept = PipelineModel(stages=[*model.stages[:2], first_trees(model.stages[2], best)])
-            return StoppingCurve(rmse, best, patience, limit), kept
-        # Double the budget; when that would come close to the limit, fit the limit
-        # directly instead of paying for one more intermediate fit.
-        rounds = limit if rounds * 3 > limit else rounds * 2
+    def best(self) -> int:
+        """The round with the smallest error (1-based; earliest on ties)."""
+        return self.rmse.index(min(self.rmse)) + 1
 
 
 @dataclass
 class FittedRun:
-    """A trained preset: the pipeline, its features, the split and the stopping curve."""
+    """A trained preset: the model, its features, the split and the stopping curve."""
 
-    model: PipelineModel
+    model: BoostedTrees
     features: list[str]
     preset_name: str
     horizon: str
@@ -172,23 +90,38 @@ class FittedRun:
     test: DataFrame = field(repr=False)
     train: DataFrame = field(repr=False)
 
-    @property
-    def gbt_model(self):
-        return self.model.stages[-1]
-
     def predict(self, df: DataFrame) -> DataFrame:
         """Scores rows; the long preset raises negative predictions to 0."""
-        out = self.model.transform(df)
+        out = self.model.predict(df)
         if presets.MODEL_PRESETS.get(self.preset_name, {}).get("clip_negative"):
             out = out.withColumn("Predicted", clip_below(F.col("Predicted")))
         return out
 
 
-def training_partitions(df: DataFrame, rows_per_partition: int = 100_000) -> int:
-    """Partitions for the boosting input: a tree level is one job over all of them, so
-    small inputs use few partitions and large ones one per ``rows_per_partition``."""
-    n = df.count()
-    return max(4, math.ceil(n / rows_per_partition))
+def rows_of(roles: DataFrame, role: str) -> int:
+    return roles.where(F.col("role") == role).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+
+def fit_run(train: DataFrame, test: DataFrame, held_out: Column, features: list[str], preset_name: str, horizon: str,
+            preset: dict, train_rows: int, test_rows: int, rows_per_partition: int = 100_000) -> FittedRun:
+    """Fits a preset on the labelled rows of ``train`` that aren't ``held_out``.
+
+    The rows ``held_out`` choose the number of rounds; where there are none, all rows do both."""
+    marked = train.withColumn("_valid", held_out)
+    uses = marked.agg(F.bool_or("_valid"), F.bool_and("_valid")).first()
+    both = uses[0] == uses[1]
+    marked = marked.withColumns({"_valid": F.col("_valid") | F.lit(both), "_fit": ~F.col("_valid") | F.lit(both)})
+    # A tree level is one job over all partitions, so small inputs use few.
+    marked = marked.repartition(max(4, math.ceil(train_rows / rows_per_partition)))
+    started = time.time()
+    model, rmse = boost(marked, features, LABEL, "_fit", "_valid", preset, presets.SEED)
+    return FittedRun(model, features, preset_name, horizon, presets.TARGETS[horizon], StoppingCurve(rmse), train_rows,
+                     test_rows, time.time() - started, test, train)
+
+
+def preset_features(columns: list[str], preset: dict, horizon: str) -> list[str]:
+    target = presets.TARGETS[horizon]
+    return pruned_features(columns, target, horizon) if preset["prune"] else feature_columns(columns, target)
 
 
 def train_preset(labelled: DataFrame, codes: DataFrame, preset_name: str, horizon: str,
@@ -198,34 +131,27 @@ def train_preset(labelled: DataFrame, codes: DataFrame, preset_name: str, horizo
     preset = preset or presets.MODEL_PRESETS[preset_name]
     target = presets.TARGETS[horizon]
     data = with_label(labelled.where(F.col(target).isNotNull()), target)
-    features = (pruned_features(labelled.columns, target, horizon) if preset["prune"]
-                else feature_columns(labelled.columns, target))
     roles = materialize(split_roles(data, codes))
-    train_m = roles.where("role = 'train'").select(spec.METER)
-    test_m = roles.where("role = 'test'").select(spec.METER)
-    # Both meter lists hold at most the meter count of the table and one side at most n_train.
-    train = materialize(data.join(F.broadcast(train_m), spec.METER, "left_semi"))
-    test = materialize(data.join(F.broadcast(test_m), spec.METER, "left_semi"))
-    valid_m = validation_meters(roles)
-    if valid_m.count() > 0:
-        fit = train.join(F.broadcast(valid_m), spec.METER, "left_anti")
-        valid = train.join(F.broadcast(valid_m), spec.METER, "left_semi")
-    else:
-        fit, valid = train, train
-    fit = materialize(fit.repartition(training_partitions(fit)))
-    started = time.time()
-    curve, model = early_stopping(fit, valid, features, preset)
-    seconds = time.time() - started
-    return FittedRun(model, features, preset_name, horizon, target, curve, train.count(), test.count(),
-                     seconds, test, train)
+    # The training side has at most as many meters as the preset split allows, so its list is small.
+    train_m = F.broadcast(roles.where("role = 'train'").select(spec.METER))
+    valid_m = [r[0] for r in validation_meters(roles).collect()]
+    return fit_run(data.join(train_m, spec.METER, "left_semi"), data.join(train_m, spec.METER, "left_anti"),
+                   F.col(spec.METER).isin(valid_m), preset_features(labelled.columns, preset, horizon), preset_name,
+                   horizon, preset, rows_of(roles, "train"), rows_of(roles, "test"))
+
+
+def _per_feature(run: FittedRun, value: Column) -> DataFrame:
+    """``Feature, Importance``: ``value`` aggregated over the nodes that split on each feature, else 0."""
+    spark = run.train.sparkSession
+    found = run.model.nodes(spark).groupBy(F.col("feature").alias("Feature")).agg(value.alias("_value"))
+    names = spark.createDataFrame([(f,) for f in run.features], "Feature string")
+    return names.join(found, "Feature", "left").select("Feature", F.coalesce("_value", F.lit(0.0)).alias("Importance"))
 
 
 def gain_importance(run: FittedRun) -> DataFrame:
     """``Feature, Importance``: each feature's share of the loss reduction (sums to 1)."""
-    spark = run.train.sparkSession
-    imp = run.gbt_model.featureImportances.toArray().tolist()
-    imp = [float(x) for x in imp] + [0.0] * (len(run.features) - len(imp))
-    return spark.createDataFrame(list(zip(run.features, imp)), "Feature string, Importance double")
+    total = float(sum(tree.gain.sum() for tree in run.model.trees)) or 1.0
+    return _per_feature(run, F.sum("gain") / total)
 
 
 def percent_importance(run: FittedRun) -> DataFrame:
@@ -233,18 +159,6 @@ def percent_importance(run: FittedRun) -> DataFrame:
     return gain_importance(run).withColumn("Importance", F.col("Importance") * 100.0)
 
 
-def split_importance(run: FittedRun, saved_path: str) -> DataFrame:
-    """``Feature, Importance``: internal nodes splitting on each feature over all trees,
-    counted with Spark from the saved model's node table (0 for unused features)."""
-    spark = run.train.sparkSession
-    stage_dirs = [f"{saved_path}/stages/2_{run.gbt_model.uid}/data"]
-    nodes = spark.read.parquet(*stage_dirs)
-    counts = nodes.where(F.col("nodeData.leftChild") >= 0).groupBy(
-        F.col("nodeData.split.featureIndex").alias("_i")).agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    names = spark.createDataFrame(list(enumerate(run.features)), "_i int, Feature string")
-    return names.join(counts, "_i", "left").select("Feature", F.coalesce("_n", F.lit(0.0)).alias("Importance"))
-
-
-def internal_nodes(run: FittedRun) -> int:
-    """Internal node count of the whole ensemble."""
-    return sum(t.numNodes // 2 for t in run.gbt_model.trees)
+def split_importance(run: FittedRun) -> DataFrame:
+    """``Feature, Importance``: nodes splitting on each feature over all trees (0 for unused features)."""
+    return _per_feature(run, F.count(F.lit(1)).cast("double"))

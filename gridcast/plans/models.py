@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from gridcast import presets, spec
 from gridcast.operators import evaluation, training
+from gridcast.operators.boosting import BoostedTrees
 from gridcast.operators.cleaning import meter_codes
 from gridcast.operators.sizing import broadcast_if_small, materialize
 from gridcast.plans.stages import master_frame
 from gridcast.sources.readings import load_raw
-from gridcast.sources.sinks import save_model, write_csv, write_small_sorted_csv
+from gridcast.sources.sinks import write_csv, write_small_sorted_csv
 from gridcast.sources.workspace import job_folder
 
 log = logging.getLogger(__name__)
@@ -84,12 +85,12 @@ def run_experiment(spark: SparkSession, tables_dir: str, preset: str, horizon: s
     folder = job_folder(spark, f"experiment_{preset}_{horizon}", inputs=tables_dir)
     predictions = materialize(with_meter_text(spark, tables_dir, test_predictions(run)))
     write_csv(predictions, f"{folder}/predictions")
-    save_model(run.model, f"{folder}/model")
+    run.model.save(spark, f"{folder}/model")
     imp = training.percent_importance(run) if presets.MODEL_PRESETS[preset]["prune"] else training.gain_importance(run)
     write_small_sorted_csv(imp, f"{folder}/importance", [F.col("Importance").desc(), F.col("Feature")])
     log.info("experiment %s %s: training took %.1f s", preset, horizon, run.train_seconds)
     summary = spark.createDataFrame(
-        [(preset, horizon, run.curve.best, run.curve.rounds_fitted, float(run.train_seconds))],
+        [(preset, horizon, run.curve.best, len(run.curve.rmse), float(run.train_seconds))],
         "preset string, horizon string, best_round int, rounds_followed int, train_seconds double")
     write_csv(summary.coalesce(1), f"{folder}/training")
     metrics = evaluation.regression_metrics(predictions)
@@ -168,9 +169,7 @@ def feature_importance_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of internal nodes splitting on each feature in the shallow hour model."""
     run = fitted(spark, tables_dir, "shallow", "1h")
-    path = f"{job_folder(spark, 'feature_importance_splits', inputs=tables_dir)}/model"
-    save_model(run.model, path)
-    return _importance_job(spark, tables_dir, "feature_importance_splits", training.split_importance(run, path))
+    return _importance_job(spark, tables_dir, "feature_importance_splits", training.split_importance(run))
 
 
 def feature_importance_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,24 +192,17 @@ def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of the shallow hour model after each round followed, with the
     best round marked."""
     curve = fitted(spark, tables_dir, "shallow", "1h").curve
-    rows = [(i + 1, float(curve.rmse[i]), i + 1 == curve.best) for i in range(curve.rounds_fitted)]
+    rows = [(i, rmse, i == curve.best) for i, rmse in enumerate(curve.rmse, start=1)]
     return spark.createDataFrame(rows, "round int, valid_rmse double, best boolean")
 
 
 def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of the shallow hour model before and after a save and load."""
-    from pyspark.ml import PipelineModel
-
     run = fitted(spark, tables_dir, "shallow", "1h")
     path = f"{job_folder(spark, 'model_save_reload', inputs=tables_dir)}/model"
-    save_model(run.model, path)
-    reloaded = PipelineModel.load(path)
-    base = run.test.withColumn("_row", F.monotonically_increasing_id())
-    base = materialize(base)
-    first = run.model.transform(base).select("_row", spec.METER, spec.TIME, "Predicted")
-    second = reloaded.transform(base).select("_row", F.col("Predicted").alias("Predicted_reloaded"))
-    both = first.join(second, "_row").select(spec.METER, spec.TIME, "Predicted", "Predicted_reloaded")
-    return with_meter_text(spark, tables_dir, both)
+    run.model.save(spark, path)
+    both = BoostedTrees.load(spark, path).predict(run.model.predict(run.test), "Predicted_reloaded")
+    return with_meter_text(spark, tables_dir, both.select(spec.METER, spec.TIME, "Predicted", "Predicted_reloaded"))
 
 
 def pruned_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -270,7 +270,7 @@ def master_frame(raw: RawTables, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     df = encode_season(df, seasons)
     df = df.join(codes, spec.METER).drop(spec.METER).withColumnRenamed("code", spec.METER)
     extra = list(presets.TARGETS.values()) if targets else []
-    return downcast(df.select(*MASTER_COLUMNS, *extra))
+    return downcast(df.select(*MASTER_COLUMNS, *extra), keep=extra)
 
 
 def master_features(spark: SparkSession, tables_dir: str) -> DataFrame:

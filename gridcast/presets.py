@@ -81,13 +81,12 @@ DEEP_DROPPED = {
     ],
 }
 
-# Boosted-tree presets. learning_rate is the shrinkage per tree; MLlib's GBT moves by
-# twice its stepSize per tree, so training uses half of it.
+# Boosted-tree presets. learning_rate is the shrinkage of every tree.
 MODEL_PRESETS = {
     "shallow": dict(max_rounds=200, learning_rate=0.1, max_depth=5, min_rows_per_leaf=5,
                     row_sample=0.8, feature_sample=0.8, patience=30, clip_negative=False,
                     prune=False),
-    "long": dict(max_rounds=5000, learning_rate=0.03, max_depth=6, min_rows_per_leaf=1,
+    "long": dict(max_rounds=5000, learning_rate=0.03, max_depth=6, max_leaves=63, min_rows_per_leaf=1,
                  row_sample=1.0, feature_sample=0.8, patience=100, clip_negative=True,
                  prune=False),
     "deep": dict(max_rounds=1000, learning_rate=0.05, max_depth=8, min_rows_per_leaf=1,

@@ -1,4 +1,4 @@
-"""Sinks: stage tables, target tables, predictions, importance tables and models."""
+"""Sinks: stage tables, target tables, predictions and importance tables."""
 
 from __future__ import annotations
 
@@ -45,8 +45,3 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
         return spark.read.format(fmt).load(path)
     except AnalysisException:
         return None
-
-
-def save_model(model, path: str) -> None:
-    """Persists a fitted MLlib model or pipeline, replacing any earlier copy."""
-    model.write().overwrite().save(path)

@@ -4,11 +4,11 @@ shape rules of the feature sets."""
 import math
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from gridcast import presets
 from gridcast.operators import training
+from gridcast.operators.boosting import BoostedTrees
 from gridcast.plans import stages
 
 QUICK = dict(presets.MODEL_PRESETS["shallow"], max_rounds=24, patience=4)
@@ -53,28 +53,23 @@ def test_early_stopping_curve(run):
     c = run.curve
     assert 1 <= c.best <= len(c.rmse)
     assert c.rmse[c.best - 1] == min(c.rmse)
-    assert c.rounds_fitted == min(c.best + c.patience, c.max_rounds)
-    assert run.gbt_model.getNumTrees == c.best
+    assert len(c.rmse) == min(c.best + QUICK["patience"], QUICK["max_rounds"])
+    assert len(run.model.trees) == 1 + c.best
 
 
 def test_save_and_reload_predict_the_same(run, spark, tmp_path):
     path = str(tmp_path / "model")
-    run.model.write().overwrite().save(path)
-    again = PipelineModel.load(path)
-    a = run.model.transform(run.test).select("meter", "Hour", F.col("Predicted").alias("a"))
-    b = again.transform(run.test).select("meter", "Hour", F.col("Predicted").alias("b"))
-    diff = a.join(b, ["meter", "Hour"]).where(F.col("a") != F.col("b")).count()
-    assert diff == 0
+    run.model.save(spark, path)
+    both = BoostedTrees.load(spark, path).predict(run.model.predict(run.test), "again")
+    assert both.where(~F.col("Predicted").eqNullSafe(F.col("again"))).count() == 0
 
 
-def test_importances(run, tmp_path):
+def test_importances(run):
     gain = {r["Feature"]: r["Importance"] for r in training.gain_importance(run).collect()}
     assert set(gain) == {"Hour", "Level", "Unused"}
     assert sum(gain.values()) == pytest.approx(1.0, abs=1e-6)
-    path = str(tmp_path / "m")
-    run.model.write().overwrite().save(path)
-    splits = {r["Feature"]: r["Importance"] for r in training.split_importance(run, path).collect()}
-    assert sum(splits.values()) == training.internal_nodes(run)
+    splits = {r["Feature"]: r["Importance"] for r in training.split_importance(run).collect()}
+    assert sum(splits.values()) == sum((t.feature >= 0).sum() for t in run.model.trees)
     assert splits["Unused"] == 0
 
 
