@@ -48,14 +48,15 @@ class Tree:
         size = 2 ** (depth + 1) - 1
         return cls(np.full(size, -1), np.zeros(size, int), np.zeros(size), np.zeros(size), np.zeros(size))
 
-    def leaves(self, values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """The node where each row ends, by bins or by thresholds."""
-        at, rows = np.zeros(len(values), dtype=np.int64), np.arange(len(values))
-        while len(rows):
-            rows = rows[self.feature[at[rows]] >= 0]
-            node = at[rows]
-            at[rows] = 2 * node + 2 - (values[rows, self.feature[node]] <= cuts[node])
-        return at
+
+def leaves(values: np.ndarray, feature: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The node of a tree where each row ends, by bins or by thresholds."""
+    at, rows = np.zeros(len(values), dtype=np.int64), np.arange(len(values))
+    while len(rows):
+        rows = rows[feature[at[rows]] >= 0]
+        node = at[rows]
+        at[rows] = 2 * node + 2 - (values[rows, feature[node]] <= cuts[node])
+    return at
 
 
 @dataclass
@@ -67,14 +68,14 @@ class BoostedTrees:
 
     def predict(self, df: DataFrame, name: str = "Predicted") -> DataFrame:
         """Adds the prediction of each row as column ``name``."""
-        shared = df.sparkSession.sparkContext.broadcast(self.trees)
+        shared = df.sparkSession.sparkContext.broadcast([(t.feature, t.threshold, t.value) for t in self.trees])
 
         @F.pandas_udf("double")
         def score(columns: pd.DataFrame) -> pd.Series:
             values = columns.to_numpy(dtype=np.float64)
             total = np.zeros(len(values))
-            for tree in shared.value:
-                total += tree.value[tree.leaves(values, tree.threshold)]
+            for feature, threshold, value in shared.value:
+                total += value[leaves(values, feature, threshold)]
             return pd.Series(total)
 
         return df.withColumn(name, score(F.struct(*[F.col(f"`{c}`").cast("double").alias(c) for c in self.features])))
@@ -111,15 +112,9 @@ class BoostedTrees:
         return cls(features, trees)
 
 
-@dataclass
-class Block:
-    """Some training rows: bin numbers, what is left to explain, and the rows' uses."""
-
-    number: int
-    bins: np.ndarray
-    residual: np.ndarray
-    fit: np.ndarray
-    valid: np.ndarray
+#: Some training rows: a number, their bins, what is left to explain, and whether each row is
+#: for fitting and for validation. A plain tuple, as executors may have no copy of this library.
+Block = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def bin_edges(rows: DataFrame, features: list[str]) -> list[np.ndarray]:
@@ -144,8 +139,8 @@ def binned(rows: DataFrame, features: list[str], edges: list[np.ndarray], label:
     def unpack(partition: int, stored) -> Iterator[Block]:
         for i, row in enumerate(stored):
             residual = np.frombuffer(row["residual"])
-            yield Block(partition << 20 | i, np.frombuffer(row["bins"], np.uint8).reshape(len(residual), -1), residual,
-                        np.frombuffer(row["fit"], bool), np.frombuffer(row["valid"], bool))
+            yield (partition << 20 | i, np.frombuffer(row["bins"], np.uint8).reshape(len(residual), -1), residual,
+                   np.frombuffer(row["fit"], bool), np.frombuffer(row["valid"], bool))
 
     picked = rows.select(*[F.col(f"`{c}`").cast("double") for c in features], F.col(label).cast("double"), fit, valid)
     return materialize(picked.mapInArrow(pack, "bins binary, residual binary, fit binary, valid binary")).rdd \
@@ -154,9 +149,11 @@ def binned(rows: DataFrame, features: list[str], edges: list[np.ndarray], label:
 
 def without(tree: Tree):
     """Takes a tree's values off the residuals."""
+    feature, cuts, value = tree.feature, tree.bin, tree.value
+
     def step(block: Block) -> Block:
-        left = block.residual - tree.value[tree.leaves(block.bins, tree.bin)]
-        return Block(block.number, block.bins, left, block.fit, block.valid)
+        number, bins, residual, fit, valid = block
+        return number, bins, residual - value[leaves(bins, feature, cuts)], fit, valid
 
     return step
 
@@ -164,17 +161,20 @@ def without(tree: Tree):
 def histogram(tree: Tree, level: int, used: np.ndarray, row_sample: float, seed: list[int]):
     """Row counts and residual sums by node of the level, used feature and bin, and the
     squared error of the validation rows."""
+    feature, cuts = tree.feature, tree.bin
+
     def measure(block: Block) -> tuple[np.ndarray, float]:
-        node = tree.leaves(block.bins, tree.bin) - (2 ** level - 1)
-        open_rows = block.fit & (node >= 0)
+        number, bins, residual, fit, valid = block
+        node = leaves(bins, feature, cuts) - (2 ** level - 1)
+        open_rows = fit & (node >= 0)
         if row_sample < 1:
-            open_rows &= np.random.default_rng([*seed, block.number]).random(len(node)) < row_sample
+            open_rows &= np.random.default_rng([*seed, number]).random(len(node)) < row_sample
         rows = np.flatnonzero(open_rows)
         shape = (2 ** level, len(used), BINS)
-        cell = (node[rows, None] * len(used) + np.arange(len(used))) * BINS + block.bins[np.ix_(rows, used)]
-        sums = np.bincount(cell.ravel(), np.repeat(block.residual[rows], len(used)), math.prod(shape))
+        cell = (node[rows, None] * len(used) + np.arange(len(used))) * BINS + bins[np.ix_(rows, used)]
+        sums = np.bincount(cell.ravel(), np.repeat(residual[rows], len(used)), math.prod(shape))
         counts = np.bincount(cell.ravel(), minlength=math.prod(shape))
-        return np.stack([counts, sums]).reshape(2, *shape), float((block.residual[block.valid] ** 2).sum())
+        return np.stack([counts, sums]).reshape(2, *shape), float((residual[valid] ** 2).sum())
 
     return measure
 
@@ -229,7 +229,7 @@ def boost(rows: DataFrame, features: list[str], label: str, fit: str, valid: str
         turn = [seed, len(trees)]
         share = max(1, round(preset["feature_sample"] * len(usable))) if len(usable) else 0
         used = np.sort(np.random.default_rng(turn).choice(usable, share, replace=False))
-        tree, leaves = Tree.of_depth(depth), 1
+        tree, room = Tree.of_depth(depth), max_leaves - 1
         for level in range(depth):
             found, error = summed(blocks, histogram(tree, level, used, preset["row_sample"], turn))
             if level == 0:
@@ -241,9 +241,9 @@ def boost(rows: DataFrame, features: list[str], label: str, fit: str, valid: str
                     if len(trees) >= min(best + preset["patience"], preset["max_rounds"]):
                         blocks.unpersist()
                         return BoostedTrees(features, [constant, *trees[:best]]), rmse
-            split = split_level(tree, level, found, used, edges, preset["min_rows_per_leaf"], max_leaves - leaves,
+            split = split_level(tree, level, found, used, edges, preset["min_rows_per_leaf"], room,
                                 preset["learning_rate"]) if len(used) else 0
-            leaves += split
+            room -= split
             if not split:
                 break
         trees.append(tree)

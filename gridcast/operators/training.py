@@ -103,7 +103,7 @@ def rows_of(roles: DataFrame, role: str) -> int:
 
 
 def fit_run(train: DataFrame, test: DataFrame, held_out: Column, features: list[str], preset_name: str, horizon: str,
-            preset: dict, train_rows: int, test_rows: int, rows_per_partition: int = 100_000) -> FittedRun:
+            preset: dict, train_rows: int, test_rows: int, rows_per_partition: int = 25_000) -> FittedRun:
     """Fits a preset on the labelled rows of ``train`` that aren't ``held_out``.
 
     The rows ``held_out`` choose the number of rounds; where there are none, all rows do both."""
@@ -112,7 +112,7 @@ def fit_run(train: DataFrame, test: DataFrame, held_out: Column, features: list[
     both = uses[0] == uses[1]
     marked = marked.withColumns({"_valid": F.col("_valid") | F.lit(both), "_fit": ~F.col("_valid") | F.lit(both)})
     # A tree level is one job over all partitions, so small inputs use few.
-    marked = marked.repartition(max(4, math.ceil(train_rows / rows_per_partition)))
+    marked = marked.repartition(max(1, math.ceil(train_rows / rows_per_partition)))
     started = time.time()
     model, rmse = boost(marked, features, LABEL, "_fit", "_valid", preset, presets.SEED)
     return FittedRun(model, features, preset_name, horizon, presets.TARGETS[horizon], StoppingCurve(rmse), train_rows,
