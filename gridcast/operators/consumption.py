@@ -55,7 +55,8 @@ def reading_gaps(with_previous: DataFrame, max_seconds: int = 180) -> DataFrame:
     series rows with ``_prev_time``, the previous row's time in the same meter."""
     prev = F.col("_prev_time")
     ts = F.col(spec.TIME)
-    secs = F.timestamp_diff("MICROSECOND", prev, ts) / F.lit(1e6)
+    # Subtracting wall-clock times keeps the session's time zone out of the difference.
+    secs = (ts - prev).cast("interval second").cast("decimal(18,6)").cast("double")
     gaps = with_previous.where(prev.isNotNull()).withColumn("_secs", secs)
     return gaps.where(F.col("_secs") > max_seconds).select(
         spec.METER, prev.alias("gap_start"), ts.alias("gap_end"), (F.col("_secs") / 60.0).alias("gap_minutes"))
@@ -76,7 +77,7 @@ def missing_hours(weather: DataFrame) -> DataFrame:
     lo = bounds["lo"]
     n = int((bounds["hi"] - lo).total_seconds() // 3600) + 1
     grid = spark.range(n).select(
-        (F.lit(lo).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("id"))).alias("missing_hour"))
+        (F.lit(str(lo)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("id"))).alias("missing_hour"))
     return grid.join(hours, grid["missing_hour"] == hours["hour"], "left_anti")
 
 
