@@ -7,6 +7,8 @@ and lines meet where these hashes are equal.
 
 Long texts have many such forms. Of two lines one edit apart, the first or the second half
 agrees, so only lines that share a half with another line are sent out at all.
+
+Exact repeats need none of this: they are the lines with equal hashes, however short.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 from gridcast.llm.blocks import blocks
 from gridcast.llm.storage import sized, stored
 
-#: Shorter lines always stay: with fewer words, one edit changes more than a fifth.
+#: Shorter lines only go as exact repeats: with fewer words, one edit changes more than a fifth.
 MIN_WORDS = 5
 
 #: Odd, so that it has an inverse modulo 2**64.
@@ -75,7 +77,7 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
 
 
 def text_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(id, line, hash, halves)`` for each line of at least ``min_words`` words."""
+    """``(id, line, hash, halves)`` for each line with a word; under ``min_words`` words, it has no halves."""
     schema = T.StructType([docs.schema["id"], T.StructField("line", T.IntegerType()), T.StructField("hash", T.LongType()),
                            T.StructField("halves", T.ArrayType(T.LongType()))])
 
@@ -85,11 +87,11 @@ def text_lines(docs: DataFrame, min_words: int) -> DataFrame:
             for i, text in enumerate(part.column("text").to_pylist()):
                 for n, line in enumerate(text.split(b"\n") if text else []):
                     words = line_words(line)
-                    if len(words) >= min_words:
+                    if words:
                         row.append(i)
                         line_no.append(n)
                         hashes.append(signed_hash(b" ".join(words)))
-                        half.append(halves(words))
+                        half.append(halves(words) if len(words) >= min_words else [])
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(pa.array(row, pa.int64())), pa.array(line_no, pa.int32()), pa.array(hashes, pa.int64()),
                  pa.array(half, pa.list_(pa.int64()))], ["id", "line", "hash", "halves"])
@@ -145,8 +147,9 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int =
     A line repeats another if their words are equal but for one edit, with A-Z in lower
     case and white space aside. Lines are in the order of (id, number), and every line
     with an earlier near-equal one is listed, whether that one is listed or not. Lines under
-    ``min_words`` words never are. Rows with a null id are left out; of repeated ids, the
-    lines count as one document's, and equal places as the same line."""
+    ``min_words`` words are listed only if all their words are equal to an earlier line's, and
+    lines without a word never. Rows with a null id are left out; of repeated ids, the lines
+    count as one document's, and equal places as the same line."""
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = stored(text_lines(rows.withColumn("text", F.col("text").cast("binary")), min_words), "lines")
     distinct = stored(lines.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("at"), F.max(F.struct("id", "line")).alias("last"),

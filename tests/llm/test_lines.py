@@ -44,13 +44,22 @@ def test_earliest_line_stays(spark):
     for i, text in enumerate(texts):
         for n, line in enumerate((text or "").split("\n")):
             words = line.encode().split()
-            if len(words) >= lines.MIN_WORDS:
-                if any(distance(words, other) <= 1 for other in seen):
+            if words:
+                edits = 1 if len(words) >= lines.MIN_WORDS else 0
+                if any(distance(words, other) <= edits for other in seen if edits == 0 or len(other) >= lines.MIN_WORDS):
                     expected.setdefault(i, []).append(n)
                 seen.append(words)
     assert got == expected and expected
 
 
+def test_exact_repeats_go_however_short(spark):
+    # Made-up texts, one of them in a script without spaces.
+    texts = ["Read more\n\n今日は天気がいいです\nshare this page", "read  more\n\nshare that page", "今日は天気がいいです\n \nnew"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    out = {r["row"]["id"]: (r["kept_text"], r["dropped_lines"]) for r in lines.without_repeated_lines(docs, "id", "text").collect()}
+    assert out == {0: (texts[0], 0), 1: ("\nshare that page", 1), 2: (" \nnew", 1)}
+
+
 def test_rows_and_odd_columns_stay(documents, no_documents):
     out = {r["row"]["doc_id"]: r for r in lines.without_repeated_lines(documents, "doc_id", "text").collect()}
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}
