@@ -43,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def sample_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Different segmentations of each document into piece ids."""
-    return jobs.segmentations(docs)
+    """Different segmentations of each document into piece ids.
+
+    Documents that the mix repeats are drawn from together, so that no repeat gets the
+    segmentations of another."""
+    return jobs.segmentations(docs.groupBy("doc_id", "text").agg(F.count("*").alias("times")), times_col="times")
 
 
 STAGES = [

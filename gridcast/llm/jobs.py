@@ -84,10 +84,12 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("row.doc_id", F.col("kept_text").alias("text"), "dropped_lines")
 
 
-def segmentations(docs: DataFrame, k: int = 2, tokenizer_dir: str | None = None) -> DataFrame:
-    """``k`` different segmentations of each document into pieces, with their probabilities."""
+def segmentations(docs: DataFrame, k: int = 2, tokenizer_dir: str | None = None, times_col: str | None = None) -> DataFrame:
+    """``k`` different segmentations of each document into pieces, with their probabilities.
+
+    A row that stands for several documents has their number in ``times_col``."""
     model = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
-    return pieces.sampled(docs, "doc_id", "text", model, k).withColumnRenamed("id", "doc_id")
+    return pieces.sampled(docs, "doc_id", "text", model, k, times_col=times_col).withColumnRenamed("id", "doc_id")
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:

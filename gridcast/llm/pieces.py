@@ -15,6 +15,7 @@ from __future__ import annotations
 import gc
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -355,16 +356,21 @@ def lattices_of(model: bytes, sharpness: float) -> Lattices:
     return worker_memo(f"lattices_{hash((model, sharpness))}", lambda: Lattices(Pieces(model, sharpness)))
 
 
-def sampled(docs: DataFrame, id_col: str, text_col: str, model: bytes, k: int, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
+def sampled(docs: DataFrame, id_col: str, text_col: str, model: bytes, k: int, sharpness: float = 1.0, seed: int = 0,
+            times_col: str | None = None) -> DataFrame:
     """``(id, sample, ids, log_prob, inclusion)``: up to ``k`` different segmentations per row.
 
     Samples are in the order of their perturbed scores. ``log_prob`` is the logarithm of a
     segmentation's probability, and ``inclusion`` the probability that it is among the
     samples, given the score of the best one left out. A larger ``sharpness`` favours
     frequent pieces. Random numbers follow from the seed and the row's id alone, so reruns
-    agree, and rows with equal ids and texts get equal samples. An empty or null text has one
-    sample without ids; a text with fewer segmentations than ``k`` has only those."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"))
+    agree, and rows with equal ids and texts get equal samples. A row that stands for several
+    has their number, 1 or more, in ``times_col``, and gets up to ``k`` different samples for
+    each of them. An empty or null text has one sample without ids; a text with fewer
+    segmentations than asked for has only those."""
+    times = F.lit(1) if times_col is None else F.col(times_col)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"),
+                       times.cast("long").alias("times"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([rows.schema["id"], T.StructField("sample", T.IntegerType()), T.StructField("ids", T.ArrayType(T.IntegerType())),
                            T.StructField("log_prob", T.DoubleType()), T.StructField("inclusion", T.DoubleType())])
@@ -372,17 +378,27 @@ def sampled(docs: DataFrame, id_col: str, text_col: str, model: bytes, k: int, s
     def run(batches):
         lattices = lattices_of(shared.value, sharpness)
         for part in blocks(batches, "text", 1 << 20):
-            keys = part.column("key").to_numpy().view(np.uint64)
-            text, number, ids, logp, included = zip(*sample_block(lattices, part.column("text").to_pylist(), keys, k))
-            ends = np.cumsum([0, *map(len, ids)])
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id").take(pa.array(text, pa.int64())), pa.array(number, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
-                 pa.array(logp, pa.float64()), pa.array(included, pa.float64())], schema.names)
+            for own, times in evenly_sampled(part):
+                keys = own.column("key").to_numpy().view(np.uint64)
+                text, number, ids, logp, included = zip(*sample_block(lattices, own.column("text").to_pylist(), keys, k * times))
+                ends = np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("id").take(pa.array(text, pa.int64())), pa.array(number, pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
+                     pa.array(logp, pa.float64()), pa.array(included, pa.float64())], schema.names)
 
     return rows.mapInArrow(run, schema)
 
 
+def evenly_sampled(part: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows with equal ``times``, in smaller blocks the more samples each row gets."""
+    times = part.column("times").to_numpy()
+    for value in np.unique(times).tolist():
+        rows = np.flatnonzero(times == value)
+        for own in np.array_split(rows, min(value, len(rows))):
+            yield part.take(pa.array(own)), value
+
+
 def decoded(samples: DataFrame, ids_col: str, model: bytes):
     """A column with the text behind each list of ids; null for a null list.
 
