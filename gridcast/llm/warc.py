@@ -3,7 +3,8 @@
 The writer stores each record as a gzip member of its own. Pages with equal content are
 stored once; the others revisit that record. The reader checks every record. Where a
 check fails, it searches for the next gzip member or version line that holds a valid
-record, goes on from there, and reports the bytes in between as a gap.
+record, goes on from there, and reports the bytes in between as a gap. It does the same
+inside a gzip member, which may hold a whole archive.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -31,7 +32,9 @@ RECORD_END = b"\r\n\r\n"
 GZIP_START = b"\x1f\x8b\x08"
 #: A gzip member without content, which Spark's text writer puts after each record.
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
-NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION_START = re.compile(rb"WARC/1\.[01]\r\n")
+NEXT_START = re.compile(rb"\x1f\x8b\x08|" + VERSION_START.pattern)
+CUT_OFF = "the gzip member is cut off"
 READ_BYTES = 1 << 16
 
 
@@ -112,57 +115,114 @@ def read_record(data: bytes, start: int) -> tuple[Record, int]:
     return Record(headers, block, http), end + len(RECORD_END)
 
 
-def read_member(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and where it ends."""
+def has_digest(record: Record) -> bool:
+    """True if a digest has proven the record's block or payload."""
+    names = ["warc-block-digest"] + ["warc-payload-digest"] * (record.headers.get("warc-type") == "response")
+    return any(record.headers.get(name, "").startswith("sha1:") for name in names)
+
+
+def read_member(data: bytes, start: int) -> tuple[bytes, int, str]:
+    """The content of the gzip member at ``start``, where it ends, and what is wrong with it.
+
+    Of a damaged member, it is what comes before the damage, and the place of that."""
     unpacker, at, content = zlib.decompressobj(wbits=31), start, []
-    try:
-        while not unpacker.eof:
-            if at >= len(data):
-                raise Damaged("the gzip member is cut off")
+    while not unpacker.eof:
+        if at >= len(data):
+            return b"".join(content), len(data), CUT_OFF
+        before = unpacker.copy()
+        try:
             content.append(unpacker.decompress(data[at:at + READ_BYTES]))
-            at += READ_BYTES
-    except zlib.error as error:
-        raise Damaged(f"gzip: {error}") from error
-    return b"".join(content), min(at, len(data)) - len(unpacker.unused_data)
+        except zlib.error:
+            # The failed call returned nothing: byte by byte, all up to the damage comes out.
+            unpacker = before
+            break
+        at += READ_BYTES
+    else:
+        return b"".join(content), min(at, len(data)) - len(unpacker.unused_data), ""
+    while True:
+        try:
+            content.append(unpacker.decompress(data[at:at + 1]))
+        except zlib.error as error:
+            return b"".join(content), at, f"gzip: {error}"
+        at += 1
+
+
+def read_content(content: bytes, damage: str) -> list[Record | str]:
+    """The records in a gzip member's content, and the gaps between them as text.
+
+    If the member is damaged, but not just cut off, a record needs a digest to count. A
+    single record without a gap beside it must hold the damage itself, if only in its headers."""
+    broken = damage not in ("", CUT_OFF)
+
+    def read(data: bytes, start: int) -> tuple[list[Record | str], int, str]:
+        record, end = read_record(data, start)
+        if broken and not has_digest(record):
+            raise Damaged("the gzip member is damaged, and the record has no digest")
+        return [record], end, ""
 
+    found = [f"bytes {start} to {end} of the unpacked content: {x}" if isinstance(x, str) else x
+             for start, end, x in search(content, read, VERSION_START)]
+    return [] if broken and len(found) == 1 else found
 
-def read_at(data: bytes, start: int) -> tuple[list[Record], int]:
-    """The records that begin at ``start``: those of one gzip member, or one plain record."""
+
+def read_at(data: bytes, start: int) -> tuple[list[Record | str], int, str]:
+    """What begins at ``start``, where it ends, and the damage there, if any.
+
+    That is one plain record, or the records and gaps of one gzip member."""
     if not data.startswith(GZIP_START, start):
         record, end = read_record(data, start)
-        return [record], end
-    content, end = read_member(data, start)
-    records, at = [], 0
-    while at < len(content):
-        record, at = read_record(content, at)
-        records.append(record)
-    return records, end
+        return [record], end, ""
+    content, end, damage = read_member(data, start)
+    found = read_content(content, damage)
+    if not any(isinstance(x, Record) for x in found) and (found or damage):
+        raise Damaged(damage or found[0])
+    return found, end, damage
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
-    """``(start, end, record)`` for each valid record of an archive, and
-    ``(start, end, reason)`` for each gap between them."""
+def search(data: bytes, read: Callable[[bytes, int], tuple[list[Record | str], int, str]],
+           starts: re.Pattern[bytes]) -> Iterator[tuple[int, int, Record | str]]:
+    """Reads on from each end, or after damage from the next of the ``starts`` that can be read."""
     at, gap, reason = 0, None, ""
+    # The end of the last damaged member, and its records, which may also stand in it uncompressed.
+    reached, known = 0, []
     while at < len(data):
         try:
-            records, end = read_at(data, at)
+            found, end, damage = read(data, at)
         except Damaged as error:
             if gap is None:
                 gap, reason = at, str(error)
-            found = NEXT_START.search(data, at + 1)
-            at = found.start() if found else len(data)
+            following = starts.search(data, at + 1)
+            at = following.start() if following else len(data)
             continue
+        if at < reached:
+            found = [x for x in found if x not in known]
         # An empty member proves nothing: it doesn't end a gap by itself.
-        if records and gap is not None:
-            yield gap, at, reason
+        if found and gap is not None:
+            if gap < at:
+                yield gap, at, reason
             gap = None
-        for record in records:
-            yield at, end, record
-        at = end
+        for x in found:
+            yield at, end, x
+        if damage:
+            # Unpacking may have run past the member's end, so the next one is searched from its start.
+            gap, reason, reached, known = min(end, len(data) - 1), damage, end, found
+            following = starts.search(data, at + 1)
+            at = following.start() if following else len(data)
+        else:
+            at = end
     if gap is not None:
         yield gap, len(data), reason
 
 
+def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
+    """``(start, end, record)`` for each valid record of an archive, and
+    ``(start, end, reason)`` for each gap between them.
+
+    Records and gaps inside a gzip member have the member's place; where in its content a
+    gap lies is part of the reason."""
+    return search(data, read_at, NEXT_START)
+
+
 def revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """``(key, refers_to)`` for the rows of (key, payload) whose payload another row holds.
 

@@ -35,6 +35,32 @@ def test_damage_costs_only_the_damaged_record():
         assert found(b"".join(parts)[:-200 if packed else -20]) == [0, 1, 2, 3, 4]
 
 
+def test_damage_inside_a_member_of_many_records():
+    # The archives are damaged on purpose here. Random pages don't shrink, so each has its own part of the member.
+    pages = [random.Random(i).randbytes(3000) for i in range(30)]
+    parts = [warc.record_bytes(i, "u", page, None, DATE) for i, page in enumerate(pages)]
+    flipped = bytearray(parts[2])
+    flipped[-100] ^= 0xFF
+    packed = warc.gzip_member(b"".join([*parts[:2], bytes(flipped), *parts[3:]]))
+    after = warc.gzip_member(warc.record_bytes(30, "u", b"after", None, DATE))
+    assert found(packed + after) == [0, 1, *range(3, 31)]
+    assert gaps(packed + after) == [(0, len(packed))]
+    start = len(parts[0] + parts[1])
+    reason, = (r for _, _, r in warc.salvage(packed) if isinstance(r, str))
+    assert reason.startswith(f"bytes {start} to {start + len(parts[2])} of the unpacked content")
+
+    whole = warc.gzip_member(b"".join(parts))
+    assert found(whole) == list(range(30)) and not gaps(whole)
+    cut = whole[:len(whole) // 2]
+    assert found(cut) == list(range(len(found(cut)))) and 13 <= len(found(cut)) <= 15 and gaps(cut)
+    for level in (0, 6):
+        packer = warc.zlib.compressobj(level, wbits=31)
+        broken = bytearray(packer.compress(b"".join(parts)) + packer.flush())
+        broken[len(broken) // 2] ^= 0xFF
+        keys = found(bytes(broken) + after)
+        assert keys[:13] == list(range(13)) and keys[-1] == 30 and keys == sorted(set(keys)) and gaps(bytes(broken) + after)
+
+
 def test_random_damage_never_invents_records():
     rng, data = random.Random(3), b"".join(archive(20))
     for _ in range(60):
