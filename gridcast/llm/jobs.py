@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import lines, mixing, neighbours, pieces, quality, sharding, simhash, tokens, toxicity, warc
+from gridcast.llm import alignment, extraction, lines, mixing, neighbours, pieces, quality, sharding, simhash, tokens, toxicity, warc
 from gridcast.llm.storage import new_folder, stored
 
 #: Labelled texts that the toxicity classifier learns from, at most.
@@ -112,3 +112,17 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).select(
         F.col("id").alias("doc_id"), "source", "size", F.col("total").alias("source_size"), "target",
         (F.col("size") * mixing.times_taken(F.col("hash"))).alias("taken"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    found = table(spark, tables_dir, "pages").select("page_id", "url", extraction.extracted("html").alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    found = alignment.aligned(table(spark, tables_dir, "documents"), "doc_id", "text",
+                              (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes())
+    return found.withColumnRenamed("id", "doc_id")
