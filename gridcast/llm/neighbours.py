@@ -12,6 +12,7 @@ is considered for every query.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -91,19 +92,21 @@ def nearest(vectors: DataFrame, id_col: str, vector_col: str, is_query: Column,
     """``(query_id, rank, id, score)``: the ``k`` nearest other vectors of each query.
 
     ``score`` is the inner product in double precision; equal ones are ranked by id.
-    Vectors that are null, all 0, or hold null or non-finite components take no part,
-    neither do those of another length than most. Ids are longs; of repeated ids, each
-    row counts. With fewer than ``k`` others, all are returned."""
+    Vectors that are null, all 0, or hold null or non-finite components take no part. Those
+    of different lengths have no product, so each length is searched by itself. Ids are
+    longs; of repeated ids, each row counts. With fewer than ``k`` others, all are returned."""
     rows = vectors.withColumn("_query", is_query).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.col("_query").alias("query"))
     rows = stored(rows.where(F.col("id").isNotNull() & usable(F.col("vector"))), "vectors")
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(
-        F.count("*").alias("n"), F.count_if("query").alias("queries")).orderBy(F.desc("n"), "size").first()
-    if sizes is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
-    rows = rows.where(F.size("vector") == sizes["size"])
-    turn = rotation(sizes["size"], seed)
-    blocks, query_blocks = -(-sizes["n"] // BLOCK_VECTORS), max(1, -(-sizes["queries"] // BLOCK_QUERIES))
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"), F.count_if("query").alias("queries"))
+    found = [nearest_of_length(rows.where(F.size("vector") == s["size"]), rotation(s["size"], seed), s["n"], s["queries"], k)
+             for s in sizes.where("queries > 0").orderBy("size").collect()]
+    return reduce(DataFrame.union, found, vectors.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double"))
+
+
+def nearest_of_length(rows: DataFrame, turn: np.ndarray, count: int, queries: int, k: int) -> DataFrame:
+    """The same for ``count`` vectors of one length, ``queries`` of them being queries."""
+    blocks, query_blocks = -(-count // BLOCK_VECTORS), -(-queries // BLOCK_QUERIES)
 
     def dealt(part: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
         """Each row in one block of its own kind, once for every block of the other kind."""

@@ -31,3 +31,9 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 1.0])], "vec long, v array<float>")
     assert [tuple(r) for r in neighbours.nearest(table, "vec", "v", F.col("vec") == 0, 5).collect()] == [(0, 1, 1, 5.0)]
     assert neighbours.nearest(table.limit(0), "vec", "v", F.lit(True), 5).count() == 0
+
+
+def test_vectors_of_each_length_are_searched(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [1.0, 0.0, 0.0]), (3, [3.0, 0.0, 1.0]), (4, [5.0])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, v array<double>"), "vec_id", "v", F.col("vec_id") % 2 == 0, 3)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2.0), (2, 1, 3, 3.0)]
