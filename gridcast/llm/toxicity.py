@@ -26,6 +26,9 @@ STEMS = (4, 5)
 FEATURES = 1 + len(STEMS)
 PADDING = max(WIDTHS) - 1
 
+#: Texts of the rarer kind with which a language's own threshold weighs as much as the common one.
+STEADY = 20
+
 #: Frequent function words, by which a text's language is told from the text alone.
 FUNCTION_WORDS = {
     "en": "the of and to in that is was for it with as on be by this are from at an",
@@ -172,7 +175,8 @@ def train_step(model: Model, words: Words, labels: np.ndarray, weights: np.ndarr
 def language_thresholds(scores: np.ndarray, labels: np.ndarray, languages: np.ndarray) -> np.ndarray:
     """The cut with most right decisions, weighing both classes by the root of their size.
 
-    A language with fewer than 20 toxic or other texts takes the cut of all languages."""
+    A language's own cut is drawn towards that of all languages, the more the fewer toxic or
+    other texts it has: half way at ``STEADY`` of them."""
 
     def best(s: np.ndarray, y: np.ndarray) -> float:
         order = np.argsort(s, kind="stable")
@@ -190,7 +194,8 @@ def language_thresholds(scores: np.ndarray, labels: np.ndarray, languages: np.nd
     own = []
     for i in range(len(LANGUAGES)):
         y = labels[languages == i]
-        own.append(best(scores[languages == i], y) if min(y.sum(), len(y) - y.sum()) >= 20 else common)
+        known = int(min(y.sum(), len(y) - y.sum()))
+        own.append((known * best(scores[languages == i], y) + STEADY * common) / (known + STEADY) if known else common)
     return np.array(own)
 
 
