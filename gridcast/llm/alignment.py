@@ -11,11 +11,13 @@ is counted over the whole corpus; each block of documents sends a pair just once
 
 from __future__ import annotations
 
+import gc
 import hashlib
+import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.llm.blocks import WordIndex, blocks, worker_memo
+from gridcast.llm.blocks import WordIndex, blocks, free_memory, worker_memo
 from gridcast.llm.storage import stored
 
 #: Windows whose alignments a task remembers before it starts afresh.
@@ -73,63 +75,92 @@ class Side:
         return b"".join(map(self.spelling.__getitem__, ids))
 
 
+#: How byte-level vocabularies cut a text before they merge letters.
+BYTE_LEVEL_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Tokenizers:
     """A byte-level tokenizer (A) and a SentencePiece model (B)."""
 
     def __init__(self, a_json: str, b_model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.a_encoder = Tokenizer.from_str(a_json)
-        self.a_encoder.encode_special_tokens = True
-        self.b_encoder = SentencePieceProcessor(model_proto=b_model)
+        file = json.loads(a_json)
+        names = {token["id"]: token["content"] for token in file["added_tokens"]} | {i: name for name, i in file["model"]["vocab"].items()}
         letters = byte_letters()
-        names = map(self.a_encoder.id_to_token, range(self.a_encoder.get_vocab_size()))
-        self.a = Side([bytes(letters.get(c, 0) for c in name or "") for name in names])
+        self.a = Side([bytes(letters.get(c, 0) for c in names.get(i, "")) for i in range(max(names) + 1)])
+        self.encode_a = merged_by_rank(file, self.a) or merged_in_order(a_json)
+        self.b_encoder = SentencePieceProcessor(model_proto=b_model)
         pieces = range(self.b_encoder.get_piece_size())
         self.b = Side([bytes([int(name[1:-1], 16)]) if self.b_encoder.is_byte(i) else name.replace("▁", " ").encode()
                        for i, name in zip(pieces, map(self.b_encoder.id_to_piece, pieces))])
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a = [e.ids for e in self.a_encoder.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        return a, self.b_encoder.encode(texts, num_threads=1)
+        return self.encode_a([" " + t for t in texts]), self.b_encoder.encode(texts, num_threads=1)
+
+
+def merged_in_order(a_json: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes with any vocabulary of the tokenizers library."""
+    from tokenizers import Tokenizer
+
+    encoder = Tokenizer.from_str(a_json)
+    encoder.encode_special_tokens = True
+    return lambda texts: [e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def merged_by_rank(file: dict, side: Side) -> Callable[[list[str]], list[list[int]]] | None:
+    """Encodes several times faster, if the vocabulary's ids follow the order of its merges."""
+    import tiktoken
+
+    vocab, before = file["model"]["vocab"], file["pre_tokenizer"] or {}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
+    made = [vocab[left + right] for left, right in merges]
+    if file["normalizer"] or before.get("type") != "ByteLevel" or not before.get("use_regex") or before.get("add_prefix_space") \
+            or made != sorted(made) or len(made) + 256 != len(set(vocab.values()) - {t["id"] for t in file["added_tokens"]}):
+        return None
+    ranks = {side.spelling[i]: i for i in (*map(vocab.__getitem__, byte_letters()), *made)}
+    encode = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_CUTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda texts: list(map(encode, texts))
 
 
 class Windows(WordIndex):
-    """Numbers windows by their ids and remembers the alignment of each."""
+    """Numbers windows by their ids and remembers the alignment of each.
+
+    ``groups`` has the ids of a window as text, each group behind a semicolon; ``pairs`` has
+    the linked ids, each pair as one number."""
 
     def __init__(self, tokenizers: Tokenizers):
         super().__init__()
-        self.a, self.b = tokenizers.a.size.tolist(), tokenizers.b.size.tolist()
+        self.a, self.b = tokenizers.a, tokenizers.b
+        kinds = [(len(self.a.size), ";"), (len(self.a.size), ","), (len(self.b.size), "|"), (len(self.b.size), ",")]
+        self.names = [mark + str(i) for size, mark in kinds for i in range(size)]
         self.groups: list[str] = []
         self.pairs, self.upto = array("q"), array("q", [0])
 
     def learn(self) -> None:
-        """Aligns the windows met for the first time.
-
-        A group ends where tokens of both sides do. A pair of ids is kept as one number."""
-        for key in self.new:
-            a, b = (np.frombuffer(ids, np.uint32).tolist() for ids in key)
-            i = j = i0 = j0 = 0
-            left = self.a[a[0]] - self.b[b[0]]  # bytes by which the A token ends later
-            groups = []
-            while True:
-                self.pairs.append(a[i] * len(self.b) + b[j])
-                if left == 0:
-                    i, j = i + 1, j + 1
-                    groups.append(",".join(map(str, a[i0:i])) + "|" + ",".join(map(str, b[j0:j])))
-                    if i == len(a):
-                        break
-                    i0, j0, left = i, j, self.a[a[i]] - self.b[b[j]]
-                elif left < 0:
-                    i += 1
-                    left += self.a[a[i]]
-                else:
-                    j += 1
-                    left -= self.b[b[j]]
-            self.groups.append(";".join(groups))
-            self.upto.append(len(self.pairs))
+        """Aligns the windows met for the first time, all in one pass.
+
+        Tokens of both sides that share a byte share just one stretch between ends of tokens."""
+        if not self.new:
+            return
+        a, b = (np.frombuffer(b"".join(ids), np.uint32).astype(np.int64) for ids in zip(*self.new))
+        a_end, b_end = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b])
+        stops = a_end[np.cumsum([len(ids) // 4 for ids, _ in self.new]) - 1]
+        ends = np.union1d(a_end, b_end)
+        pairs = a[np.searchsorted(a_end, ends)] * len(self.b.size) + b[np.searchsorted(b_end, ends)]
+        upto = np.searchsorted(ends, stops) + 1 + self.upto[-1]
+        self.pairs.frombytes(pairs.tobytes())
+        self.upto.frombytes(upto.tobytes())
+        # In a group, the ids of A come before those of B.
+        shared = np.intersect1d(a_end, b_end, assume_unique=True)
+        a_group, b_group = np.searchsorted(shared, a_end), np.searchsorted(shared, b_end)
+        a_first, b_first = np.diff(a_group, prepend=-1) > 0, np.diff(b_group, prepend=-1) > 0
+        code = np.concatenate([np.where(a_first, a, a + len(self.a.size)), 2 * len(self.a.size) + np.where(b_first, b, b + len(self.b.size))])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        text = list(map(self.names.__getitem__, code[order].tolist()))
+        cuts = (np.searchsorted(a_end, stops) + np.searchsorted(b_end, stops) + 2).tolist()
+        self.groups += ["".join(text[start:stop]) for start, stop in zip([0, *cuts], cuts)]
         self.new = []
 
     def links(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,8 +204,10 @@ def measured(tokenizers: Tokenizers, windows: Windows, texts: list[str | None])
     a_stop = shared[anchor] + 1
     b_stop = mate[a_stop - 1] + 1
     a_ids, b_ids, at_a, at_b = a.tobytes(), b.tobytes(), (4 * a_stop).tolist(), (4 * b_stop).tolist()
+    gc.disable()  # nothing here refers back to itself; looking for cycles would take much of the time
     found = np.fromiter((windows[a_ids[i:k], b_ids[j:m]] for i, k, j, m in zip([0, *at_a], at_a, [0, *at_b], at_b)), np.int64, len(at_a))
     windows.learn()
+    gc.enable()
     window_text = a_text[a_stop - 1]
     pairs, size = windows.links(found)
     link_text = np.repeat(window_text, size)
@@ -183,7 +216,7 @@ def measured(tokenizers: Tokenizers, windows: Windows, texts: list[str | None])
     names, stops = found.tolist(), np.searchsorted(window_text, np.arange(len(texts) + 1)).tolist()
     for i, (start, stop) in enumerate(zip(stops, stops[1:])):
         if start < stop:
-            digests[i] = hashlib.sha256(";".join(map(windows.groups.__getitem__, names[start:stop])).encode()).hexdigest()
+            digests[i] = hashlib.sha256("".join(map(windows.groups.__getitem__, names[start:stop]))[1:].encode()).hexdigest()
     kinds = len(tokenizers.a.size) * len(tokenizers.b.size)
     return numbers, digests, *np.unique(link_text * kinds + pairs, return_counts=True)
 
@@ -229,6 +262,8 @@ def aligned(docs: DataFrame, id_col: str, text_col: str, a_json: str, b_model: b
             links += len(own[2])
         if waiting:
             yield block_of(number, waiting)
+        del windows, waiting
+        free_memory()
 
     def block_of(number: int, waiting: list[tuple]) -> pa.RecordBatch:
         ids, numbers, digests, keys, times = zip(*waiting)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
@@ -38,6 +39,16 @@ def worker_memo(name: str, make: Callable[[], object]) -> object:
     return getattr(memo, name)
 
 
+def free_memory() -> None:
+    """Hands memory that a task no longer uses back to the system.
+
+    Python workers outlive their tasks, and would keep it for themselves."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 class WordIndex(dict):
     """Numbers words in the order of their first appearance and lists the new ones."""
 

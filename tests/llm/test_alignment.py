@@ -63,3 +63,10 @@ def test_long_texts_are_cut_where_no_token_reaches_across(files):
     tokenizers = alignment.Tokenizers(*files)
     for whole, cut in zip(tokenizers.encode([text]), tokenizers.encode(parts)):
         assert whole[0] == [i for ids in cut for i in ids]
+
+
+def test_both_ways_to_encode_agree(files, documents):
+    texts = [" " + r.text for r in documents.collect() if r.text] + [" <|endoftext|>it's  a\u00a0b\r\n\t½ Ⅷ ١٢ e\u0301 한국어 \x1c x", "  \n \n  y  "]
+    fast = alignment.Tokenizers(*files).encode_a
+    assert fast.__qualname__.startswith("merged_by_rank")
+    assert fast(texts) == alignment.merged_in_order(files[0])(texts)
