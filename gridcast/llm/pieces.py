@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridcast.llm.blocks import WordIndex, blocks, worker_memo
+from gridcast.llm.blocks import WordIndex, blocks, free_memory, worker_memo
 
 SPACE = "▁"
 #: Letters, and all else but spaces and line ends.
@@ -32,8 +32,8 @@ LETTERS, OTHERS = r"[^\W\d_]", rf"(?:[\d_]|[^\w{SPACE}\n])"
 #: vocabularies that don't mix letters with other signs in a piece, runs of one kind.
 UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 RUNS = re.compile(f"\n|{SPACE}*{LETTERS}+|{SPACE}*{OTHERS}+|{SPACE}+")
-#: Words whose lattices a worker remembers before it starts afresh.
-MEMORY_WORDS = 150_000
+#: Bytes of lattices that a task remembers before it starts afresh, and those of a word beside its lattice.
+MEMORY_BYTES, WORD_BYTES = 64 << 20, 200
 
 
 class Pieces:
@@ -110,6 +110,9 @@ class Lattices:
         self.room[name][used:used + len(new)] = new
         setattr(self, name, self.room[name][:used + len(new)])
 
+    def held_bytes(self) -> int:
+        return WORD_BYTES * len(self.words) + sum(a.nbytes for a in self.room.values())
+
     def add(self, words: list[str]) -> None:
         """Appends the lattices of new words."""
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
@@ -253,7 +256,7 @@ class Sample:
 
 def sample_block(lattices: Lattices, texts: list[str | None], keys: np.ndarray, k: int) -> list[tuple]:
     """``(text, sample, ids, log probability, inclusion probability)`` for a block of texts."""
-    if len(lattices.words) > MEMORY_WORDS:
+    if lattices.held_bytes() > MEMORY_BYTES:
         lattices.forget()
     start, sizes = lattices.starts(texts)
     results = [(i, 1, np.zeros(0, np.int64), 0.0, 1.0) for i in np.flatnonzero(sizes == 0)]
@@ -352,8 +355,9 @@ def piece_ids(lattices: Lattices, arcs: np.ndarray, ends: np.ndarray) -> tuple[n
     return out, upto[ends - 1]
 
 
-def lattices_of(model: bytes, sharpness: float) -> Lattices:
-    return worker_memo(f"lattices_{hash((model, sharpness))}", lambda: Lattices(Pieces(model, sharpness)))
+def pieces_of(model: bytes, sharpness: float) -> Pieces:
+    """The vocabulary, which a worker keeps. Lattices go with their task, as later ones need the room."""
+    return worker_memo(f"pieces_{hash((model, sharpness))}", lambda: Pieces(model, sharpness))
 
 
 def sampled(docs: DataFrame, id_col: str, text_col: str, model: bytes, k: int, sharpness: float = 1.0, seed: int = 0,
@@ -376,7 +380,7 @@ def sampled(docs: DataFrame, id_col: str, text_col: str, model: bytes, k: int, s
                            T.StructField("log_prob", T.DoubleType()), T.StructField("inclusion", T.DoubleType())])
 
     def run(batches):
-        lattices = lattices_of(shared.value, sharpness)
+        lattices = Lattices(pieces_of(shared.value, sharpness))
         for part in blocks(batches, "text", 1 << 20):
             for own, times in evenly_sampled(part):
                 keys = own.column("key").to_numpy().view(np.uint64)
@@ -386,6 +390,8 @@ def sampled(docs: DataFrame, id_col: str, text_col: str, model: bytes, k: int, s
                     [own.column("id").take(pa.array(text, pa.int64())), pa.array(number, pa.int32()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
                      pa.array(logp, pa.float64()), pa.array(included, pa.float64())], schema.names)
+        del lattices
+        free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -409,7 +415,7 @@ def decoded(samples: DataFrame, ids_col: str, model: bytes):
     def text(lists):
         import pandas as pd
 
-        spelling = lattices_of(shared.value, 1.0).pieces.spelling
+        spelling = pieces_of(shared.value, 1.0).spelling
         return pd.Series([None if ids is None else b"".join(map(spelling.__getitem__, ids)).decode("utf-8", "replace")[1:] for ids in lists],
                          dtype="object")
 
