@@ -3,6 +3,8 @@ a series for output."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 
 from gridcast.spec import SeriesSpec

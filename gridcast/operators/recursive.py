@@ -1,9 +1,10 @@
-"""Exponentially weighted means and exact rolling medians, per chunk in pandas.
+"""Exponentially weighted means and exact rolling medians, per chunk in Arrow.
 
 Neither has a fast native form: the EMA is a recurrence, and Spark's exact
 ``percentile`` over a sliding frame re-sorts the frame for every row. Both run in
-one grouped pandas pass per (key, chunk), after the native windows so that the
-pass reuses their exchange.
+one grouped pass per (key, chunk), after the native windows so that the pass reuses
+their exchange. Only values and positions become arrays there; all other columns,
+such as times of any year, are passed on as they came.
 
 The EMA of span ``n`` (``a = 2 / (n + 1)``) at position ``i`` is the state before
 row ``i``: null at position 1, the first value at position 2, then
@@ -17,7 +18,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +30,17 @@ def _alpha(span: int) -> float:
     return 2.0 / (span + 1.0)
 
 
+def next_state(span: int, value: str) -> Column:
+    """The EMA state after a row whose ``ema_n`` column holds the state before it."""
+    a = _alpha(span)
+    return F.coalesce((1.0 - a) * F.col(f"ema_{span}") + a * F.col(value), F.col(value))
+
+
 def _carry_in(rows: DataFrame, keys: list[str], seq: str, pos: str, value: str,
-              spans: list[int]) -> DataFrame:
-    """Incoming EMA state of every (key, chunk), from per-chunk summaries."""
+              spans: list[int], start: str | None = None) -> DataFrame:
+    """Incoming EMA state of every (key, chunk), from per-chunk summaries.
+
+    ``start`` names a map from span to the state before a key's first row here."""
     last = F.max(seq).over(Window.partitionBy(*keys, CHUNK))
     marked = rows.withColumn("_last", last)
     aggs = [F.count(F.lit(1)).alias("_len"), F.min(pos).alias("_first_pos"),
@@ -40,6 +50,8 @@ def _carry_in(rows: DataFrame, keys: list[str], seq: str, pos: str, value: str,
         aggs.append(
             F.sum(F.lit(a) * F.pow(F.lit(1.0 - a), F.col("_last") - F.col(seq)) * F.col(value)).alias(f"_b{s}")
         )
+    for s in spans if start else ():
+        aggs.append(F.min_by(F.col(start)[s], F.col(seq)).alias(f"_start{s}"))
     summary = marked.groupBy(*keys, CHUNK).agg(*aggs)
 
     key_fields = [f for f in rows.schema.fields if f.name in keys]
@@ -58,7 +70,8 @@ def _carry_in(rows: DataFrame, keys: list[str], seq: str, pos: str, value: str,
         for s in spans:
             b = pdf[f"_b{s}"].to_numpy(dtype=np.float64)
             carry = np.empty(len(pdf))
-            state = first_v
+            state = float(pdf[f"_start{s}"].iloc[0]) if start else first_v
+            state = first_v if np.isnan(state) else state
             for i in range(len(pdf)):
                 carry[i] = state
                 state = state * decay[s] ** lengths[i] + b[i]
@@ -70,12 +83,14 @@ def _carry_in(rows: DataFrame, keys: list[str], seq: str, pos: str, value: str,
 
 
 def ema_and_medians(cs: ChunkedSeries, df: DataFrame, pos: str, spans: list[int],
-                    medians: list[int]) -> DataFrame:
+                    medians: list[int], start: str | None = None) -> DataFrame:
     """Adds ``ema_n`` and ``rolling_median_n`` columns to the series rows of ``df``.
 
     ``df`` is a chunked frame (halo copies included) whose rows to be featured have
     a non-null ``pos``, the 1-based position in the series the features start on;
     rows with a null ``pos`` are left out. Returns series rows only, halo dropped.
+    ``start`` names a column that maps each span to the EMA state before the first row
+    of a key, for rows that continue a series; it is dropped.
     """
     s = cs.spec
     keys = list(s.keys)
@@ -83,7 +98,8 @@ def ema_and_medians(cs: ChunkedSeries, df: DataFrame, pos: str, spans: list[int]
     part = [*keys, CHUNK]
     rows = df.where(F.col(pos).isNotNull())
     if spans:
-        carry = _carry_in(cs.proper(rows), keys, s.seq, pos, value, spans)
+        carry = _carry_in(cs.proper(rows), keys, s.seq, pos, value, spans, start)
+        rows = rows.drop(start) if start else rows
         rows = rows.join(carry, [*keys, CHUNK], "left")
 
     new_cols = [f"ema_{n}" for n in spans] + [f"rolling_median_{n}" for n in medians]
@@ -91,26 +107,26 @@ def ema_and_medians(cs: ChunkedSeries, df: DataFrame, pos: str, spans: list[int]
         [f for f in rows.schema.fields if not f.name.startswith("_carry")]
         + [T.StructField(c, T.DoubleType()) for c in new_cols]
     )
-    out_names = out_schema.fieldNames()
     seq = s.seq
 
-    def per_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq, kind="stable").reset_index(drop=True)
-        v = pdf[value].astype("float64")
-        prev = v.shift(1)
-        for n in medians:
-            pdf[f"rolling_median_{n}"] = prev.rolling(n, min_periods=1).median()
-        own = ~pdf[HALO].to_numpy(dtype=bool)
-        out = pdf.loc[own].reset_index(drop=True)
+    kept = [f for f in out_schema.names if f not in new_cols]
+
+    def per_chunk(table: pa.Table) -> pa.Table:
+        order = np.argsort(table.column(seq).to_numpy(), kind="stable")
+        v = table.column(value).to_numpy()[order].astype(np.float64)
+        own = ~table.column(HALO).to_numpy()[order]
+        out = table.take(pa.array(order[own]))
+        new = []
         if spans:
-            vo = out[value].to_numpy(dtype=np.float64)
-            first = out[pos].to_numpy() == 1
+            vo = v[own]
+            first = out.column(pos).to_numpy() == 1
             for n in spans:
-                start = float(out[f"_carry{n}"].iloc[0]) if len(out) else 0.0
-                x = np.concatenate(([start], vo[:-1])) if len(vo) else vo
-                m = pd.Series(x).ewm(alpha=_alpha(n), adjust=False).mean().to_numpy()
+                x = np.append(out.column(f"_carry{n}")[0].as_py(), vo[:-1]) if len(vo) else vo
+                m = pd.Series(x).ewm(alpha=_alpha(n), adjust=False).mean().to_numpy(copy=True)
                 m[first] = np.nan
-                out[f"ema_{n}"] = m
-        return out[out_names]
+                new.append(m)
+        previous = pd.Series(v).shift(1)
+        new += [previous.rolling(n, min_periods=1).median().to_numpy()[own] for n in medians]
+        return pa.table([*out.select(kept).columns, *[pa.array(x, from_pandas=True) for x in new]], names=out_schema.names)
 
-    return rows.groupBy(*part).applyInPandas(per_chunk, out_schema)
+    return rows.groupBy(*part).applyInArrow(per_chunk, out_schema)

@@ -70,8 +70,13 @@ def prefix_history(req: HistoryRequest, w, pos, prefix) -> dict:
     return cols
 
 
-def add_history(numbered: DataFrame, req: HistoryRequest, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """The series rows with the requested features, all on one chunk layout."""
+def add_history(numbered: DataFrame, req: HistoryRequest, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                start: str | None = None) -> DataFrame:
+    """The series rows with the requested features, all on one chunk layout.
+
+    ``start`` names a column that maps EMA spans to the state before a meter's first new row
+    (see ``ema_and_medians``), where the series goes on from stored rows. It is null in the
+    earlier rows that are there for the windows; no result is returned for those."""
     s = SERIES
     lookback = req.lookback()
     means = list(req.means)
@@ -91,8 +96,8 @@ def add_history(numbered: DataFrame, req: HistoryRequest, chunk_rows: int = DEFA
     if cols:
         df = df.withColumns(cols)
     if req.emas or req.medians:
-        df = df.withColumn("_pos", F.col(s.seq))
-        df = ema_and_medians(cs, df, "_pos", list(req.emas), list(req.medians))
+        df = df.withColumn("_pos", F.when(F.col(start).isNotNull(), F.col(s.seq)) if start else F.col(s.seq))
+        df = ema_and_medians(cs, df, "_pos", list(req.emas), list(req.medians), start)
     else:
         df = cs.proper(df)
     trends = {}

@@ -45,3 +45,9 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
         return spark.read.format(fmt).load(path)
     except AnalysisException:
         return None
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if a job has written the table at ``path`` to its end, going by Spark's success marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)

@@ -108,7 +108,7 @@ def enrichment_stream(spark: SparkSession, distinct_rows: str, weather_path: str
 STATE_ROWS = 20
 _STATE_SCHEMA = T.StructType([T.StructField("rows", T.LongType()), T.StructField("recent", T.StringType())])
 _OUT_SCHEMA = T.StructType([
-    T.StructField(spec.METER, T.StringType()), T.StructField("last_time", T.TimestampNTZType()),
+    T.StructField(spec.METER, T.StringType()), T.StructField("last_time", T.StringType()),
     T.StructField("last_kwh", T.DoubleType()), T.StructField("rows", T.LongType()),
     T.StructField("mean_last_20", T.DoubleType()),
 ])
@@ -120,18 +120,16 @@ def _update_meter(key, batches, state):
     if state.exists:
         rows, recent_json = state.get
         recent = pd.DataFrame(json.loads(recent_json), columns=_ORDER)
-        recent[spec.TIME] = pd.to_datetime(recent[spec.TIME])
     else:
         rows, recent = 0, pd.DataFrame(columns=_ORDER)
     for pdf in batches:
         rows += len(pdf)
         recent = pd.concat([recent, pdf[_ORDER]], ignore_index=True) if len(recent) else pdf[_ORDER].copy()
         recent = recent.sort_values(_ORDER, kind="stable").tail(STATE_ROWS).reset_index(drop=True)
-    stored = recent.assign(**{spec.TIME: recent[spec.TIME].astype(str)}).values.tolist()
-    state.update((int(rows), json.dumps(stored)))
+    state.update((int(rows), json.dumps(recent.values.tolist())))
     last = recent.iloc[-1]
     yield pd.DataFrame([{
-        spec.METER: key[0], "last_time": pd.Timestamp(last[spec.TIME]), "last_kwh": float(last[spec.KWH]),
+        spec.METER: key[0], "last_time": last[spec.TIME], "last_kwh": float(last[spec.KWH]),
         "rows": int(rows), "mean_last_20": float(recent[spec.KWH].astype(float).mean()),
     }])
 
@@ -139,9 +137,10 @@ def _update_meter(key, batches, state):
 def meter_state_stream(spark: SparkSession, distinct_rows: str, out: str, checkpoint: str) -> None:
     """Per meter: latest reading, series rows seen and mean of the latest 20 readings,
     kept in streaming state across micro-batches and restarts."""
-    rows = valid_readings(read_sink_stream(spark, distinct_rows))
+    # As text, which sorts as the times do, so that pandas needn't hold years it doesn't know.
+    rows = valid_readings(read_sink_stream(spark, distinct_rows)).withColumn(spec.TIME, F.col(spec.TIME).cast("string"))
     state = rows.groupBy(spec.METER).applyInPandasWithState(
-        _update_meter, _OUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _update_meter, _OUT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout).withColumn("last_time", F.col("last_time").cast("timestamp_ntz"))
     _run(state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(_replace_batch(out)).trigger(availableNow=True).start())
 
