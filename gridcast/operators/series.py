@@ -34,27 +34,32 @@ HALO = "_halo"
 DEFAULT_CHUNK_ROWS = 200_000
 
 
+def bucketed(rows: DataFrame, s: SeriesSpec) -> DataFrame:
+    """Rows hash-partitioned by key and clock hour, for ``number_series``."""
+    # Never null, or a join on the bucket filters one side and the exchange can't be shared.
+    keyed = rows.withColumn(BUCKET, F.coalesce(hour_index(F.col(s.time)), F.lit(0).cast("long")))
+    return keyed.repartition(*[F.col(k) for k in s.keys], F.col(BUCKET))
+
+
 def bucketed_distinct(rows: DataFrame, s: SeriesSpec) -> DataFrame:
     """Exact repeats removed, with rows hash-partitioned by key and clock hour.
 
     The distinct step and the numbering window share this one exchange: both
     need rows clustered by (key, hour) or finer.
     """
-    # Never null, or a join on the bucket filters one side and the exchange can't be shared.
-    keyed = rows.withColumn(BUCKET, F.coalesce(hour_index(F.col(s.time)), F.lit(0).cast("long")))
-    return keyed.repartition(*[F.col(k) for k in s.keys], F.col(BUCKET)).dropDuplicates()
+    return bucketed(rows, s).dropDuplicates()
 
 
-def number_series(bucketed: DataFrame, s: SeriesSpec) -> DataFrame:
+def number_series(rows: DataFrame, s: SeriesSpec) -> DataFrame:
     """Adds ``seq``, the 1-based position of each row in its key's series order.
 
-    ``bucketed`` must carry ``_bucket`` (see ``bucketed_distinct``); the order must
+    ``rows`` must carry ``_bucket`` (see ``bucketed``); the order must
     be total within a key, which holds after exact repeats are removed and the
     order columns cover every column.
     """
     keys = list(s.keys)
     group = Window.partitionBy(*keys, BUCKET)
-    local = bucketed.withColumn("_rn", F.row_number().over(group.orderBy(*s.order))).withColumn(
+    local = rows.withColumn("_rn", F.row_number().over(group.orderBy(*s.order))).withColumn(
         "_n", F.count(F.lit(1)).over(group))
     # One row per (key, hour) with its row count, taken from the numbered rows so the
     # count shares their exchange.
