@@ -3,6 +3,8 @@ prediction and ``e = |y - p|``."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,16 +13,17 @@ from gridcast.functions.errors import absolute_error, smape_term
 from gridcast.operators.sizing import materialize
 
 
-def regression_metrics(df: DataFrame, y: str = "Actual", p: str = "Predicted") -> DataFrame:
-    """One row: ``rows, r2, mae, rmse, smape`` in one pass.
+def regression_metrics(df: DataFrame, y: str = "Actual", p: str = "Predicted", by: Sequence[str] = ()) -> DataFrame:
+    """``rows, r2, mae, rmse, smape`` in one pass: one row, or one for each group of ``by``,
+    with ``mean_actual`` too.
 
     R squared is ``1 - SSE / SST`` with ``SST = n * var_pop(y)``; it is 1 when both are
     0, 0 when only SST is 0, and null below two rows.
     """
     yc, pc = F.col(y), F.col(p)
     e = absolute_error(yc, pc)
-    agg = df.agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(e * e).alias("_sse"),
+    agg = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(yc).alias("mean_actual"), F.sum(e * e).alias("_sse"),
         (F.var_pop(yc) * F.count(F.lit(1))).alias("_sst"), F.avg(e).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"), (F.lit(100.0) * F.avg(smape_term(yc, pc))).alias("smape"),
     )
@@ -29,7 +32,7 @@ def regression_metrics(df: DataFrame, y: str = "Actual", p: str = "Predicted") -
           .when((sst == 0) & (sse == 0), F.lit(1.0))
           .when(sst == 0, F.lit(0.0))
           .otherwise(F.lit(1.0) - sse / sst))
-    return agg.select("rows", r2.alias("r2"), "mae", "rmse", "smape")
+    return agg.select(*by, "rows", *["mean_actual"] * bool(by), r2.alias("r2"), "mae", "rmse", "smape")
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], tiebreak: list[str]) -> dict[float, float]:
@@ -110,6 +113,17 @@ def error_by_key(df: DataFrame, key: str, y: str = "Actual", p: str = "Predicted
     return df.groupBy(key).agg(F.avg(e).alias("mean_error"), F.count(F.lit(1)).alias("rows"))
 
 
+def error_profile(df: DataFrame, key: str, y: str = "Actual", p: str = "Predicted",
+                  thresholds: list[int] = presets.ERROR_THRESHOLDS) -> DataFrame:
+    """Per key: rows, mean and largest error, rows above each threshold, and the ranges of
+    actual and predicted values."""
+    e = absolute_error(F.col(y), F.col(p))
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(e).alias("mean_error"), F.max(e).alias("max_error"),
+        *[F.count_if(e > t).alias(f"above_{t}") for t in thresholds], F.min(y).alias("min_actual"), F.max(y).alias("max_actual"),
+        F.min(p).alias("min_predicted"), F.max(p).alias("max_predicted"))
+
+
 def prediction_ranges(df: DataFrame, y: str = "Actual", p: str = "Predicted") -> DataFrame:
     """One row: max and mean error, min and max of actual and of predicted values."""
     e = absolute_error(F.col(y), F.col(p))

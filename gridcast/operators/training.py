@@ -112,7 +112,9 @@ def fit_run(train: DataFrame, test: DataFrame, held_out: Column, features: list[
     both = uses[0] == uses[1]
     marked = marked.withColumns({"_valid": F.col("_valid") | F.lit(both), "_fit": ~F.col("_valid") | F.lit(both)})
     # A tree level is one job over all partitions, so small inputs use few.
-    marked = marked.repartition(max(1, math.ceil(train_rows / rows_per_partition)))
+    # Rows are dealt and sorted by their content, so that a model follows from its training rows alone.
+    dealt = [spec.METER, *[c for c in (spec.TIME, *spec.MEASURES) if c in marked.columns]]
+    marked = marked.repartition(max(1, math.ceil(train_rows / rows_per_partition)), *dealt).sortWithinPartitions(*dealt)
     started = time.time()
     model, rmse = boost(marked, features, LABEL, "_fit", "_valid", preset, presets.SEED)
     return FittedRun(model, features, preset_name, horizon, presets.TARGETS[horizon], StoppingCurve(rmse), train_rows,
@@ -140,6 +142,21 @@ def train_preset(labelled: DataFrame, codes: DataFrame, preset_name: str, horizo
                    horizon, preset, rows_of(roles, "train"), rows_of(roles, "test"))
 
 
+def train_before(labelled: DataFrame, time: str, end: str, preset_name: str, horizon: str, preset: dict | None = None) -> FittedRun:
+    """Trains on the rows before ``end`` and leaves all later ones for testing.
+
+    The number of rounds is chosen on every fifth week of the training side, so that all
+    seasons take part and nothing from ``end`` on does."""
+    preset = preset or presets.MODEL_PRESETS[preset_name]
+    target = presets.TARGETS[horizon]
+    data = with_label(labelled.where(F.col(target).isNotNull()), target)
+    early = F.col(time) < F.lit(end).cast("timestamp_ntz")
+    week = F.floor(F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")) / 7)
+    train, test = data.where(early), data.where(~early)
+    return fit_run(train, test, week % 5 == 0, preset_features(labelled.columns, preset, horizon), preset_name, horizon, preset,
+                   train.count(), test.count())
+
+
 def _per_feature(run: FittedRun, value: Column) -> DataFrame:
     """``Feature, Importance``: ``value`` aggregated over the nodes that split on each feature, else 0."""
     spark = run.train.sparkSession

@@ -9,19 +9,21 @@ reused by every job that needs them.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast import presets, spec
+from gridcast.functions.errors import clip_below
 from gridcast.operators import evaluation, training
 from gridcast.operators.boosting import BoostedTrees
 from gridcast.operators.cleaning import meter_codes
 from gridcast.operators.sizing import broadcast_if_small, materialize
-from gridcast.plans.stages import master_frame
-from gridcast.sources.readings import load_raw
+from gridcast.plans.stages import MASTER_COLUMNS, master_frame
+from gridcast.sources.readings import NEWER_EXPORT, OLDER_EXPORT, WEATHER, load_raw
 from gridcast.sources.sinks import write_csv, write_small_sorted_csv
-from gridcast.sources.workspace import job_folder
+from gridcast.sources.workspace import inputs_print, job_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,20 +32,21 @@ _CODES: dict = {}
 _RUNS: dict = {}
 
 
-def _app(spark: SparkSession) -> str:
-    return spark.sparkContext.applicationId
+def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """The application and the state of the tables, as both end what was built from them."""
+    return spark.sparkContext.applicationId, inputs_print(spark, tables_dir, [OLDER_EXPORT, NEWER_EXPORT, WEATHER])
 
 
 def labelled_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master table with all four targets, materialized once per application."""
-    key = (_app(spark), tables_dir)
+    key = _key(spark, tables_dir)
     if key not in _LABELLED:
         _LABELLED[key] = materialize(master_frame(load_raw(spark, tables_dir), targets=True))
     return _LABELLED[key]
 
 
 def codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    key = (_app(spark), tables_dir)
+    key = _key(spark, tables_dir)
     if key not in _CODES:
         _CODES[key] = materialize(meter_codes(load_raw(spark, tables_dir).readings()))
     return _CODES[key]
@@ -51,7 +54,7 @@ def codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fitted(spark: SparkSession, tables_dir: str, preset: str, horizon: str) -> training.FittedRun:
     """The trained preset for a horizon (trained on first use in this application)."""
-    key = (_app(spark), tables_dir, preset, horizon)
+    key = (*_key(spark, tables_dir), preset, horizon)
     if key not in _RUNS:
         labelled = labelled_master(spark, tables_dir)
         # The master carries integer meter codes, so its dictionary is code -> code.
@@ -205,10 +208,58 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_meter_text(spark, tables_dir, both.select(spec.METER, spec.TIME, "Predicted", "Predicted_reloaded"))
 
 
+def forecast_metrics_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every preset on every horizon, one row each, over the same held-out meters."""
+    scores = [run_experiment(spark, tables_dir, preset, horizon) for preset in presets.MODEL_PRESETS for horizon in presets.PERIOD_OF_HORIZON]
+    return reduce(DataFrame.unionByName, scores)
+
+
+def month_model_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the shallow month model errs, by held-out meter.
+
+    Also writes the distribution of all errors, how many are large, the 20 worst predictions
+    and the ranges of actual and predicted values."""
+    run = fitted(spark, tables_dir, "shallow", "1m")
+    found = materialize(with_meter_text(spark, tables_dir, test_predictions(run)))
+    folder = job_folder(spark, "month_model_diagnostics", inputs=tables_dir)
+    worst = evaluation.worst_predictions(found, [F.col(spec.METER), F.col(spec.TIME), F.col("Actual")])
+    reports = {"summary": evaluation.error_summary(found, tiebreak=[spec.METER, spec.TIME, "Actual"]),
+               "exceedances": evaluation.error_exceedances(found), "worst": worst, "ranges": evaluation.prediction_ranges(found)}
+    for name, report in reports.items():
+        write_csv(report.coalesce(1), f"{folder}/{name}")
+    return evaluation.error_profile(found, spec.METER)
+
+
+def backtest_by_month(spark: SparkSession, tables_dir: str, end: str = "2021-01-01 00:00:00") -> DataFrame:
+    """Scores the shallow day model by month on readings after all that it learned from."""
+    run = training.train_before(labelled_master(spark, tables_dir), spec.TIME, end, "shallow", "1d")
+    folder = job_folder(spark, "backtest_by_month", inputs=tables_dir)
+    run.model.save(spark, f"{folder}/model")
+    found = materialize(with_meter_text(spark, tables_dir, test_predictions(run)))
+    write_csv(found, f"{folder}/predictions")
+    month = F.make_date(F.year(spec.TIME), F.month(spec.TIME), F.lit(1))
+    return evaluation.regression_metrics(found.withColumn("month", month), by=["month"]).select(
+        "month", "rows", "mean_actual", "r2", "mae", "rmse", "smape")
+
+
+def latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(meter, x_timestamp, t_kwh, rest_of_hour, rest_of_day, rest_of_month)``: what each meter will
+    still use after its latest reading, by the shallow models, and never less than nothing."""
+    master = labelled_master(spark, tables_dir)
+    last = F.max_by(F.struct(*master.columns), F.struct(spec.TIME, *spec.MEASURES))
+    latest = materialize(master.groupBy(spec.METER).agg(last.alias("row")).select("row.*"))
+    names = []
+    for horizon, period in presets.PERIOD_OF_HORIZON.items():
+        names.append(f"rest_of_{period}")
+        latest = fitted(spark, tables_dir, "shallow", horizon).model.predict(latest, names[-1])
+    return with_meter_text(spark, tables_dir, latest.select(
+        spec.METER, spec.TIME, F.col(spec.KWH).cast("double").alias(spec.KWH), *[clip_below(F.col(n)).alias(n) for n in names]))
+
+
 def pruned_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each horizon, the features the deep preset keeps after its fixed drop list:
     ``horizon, feature_count, Feature``."""
-    columns = labelled_master(spark, tables_dir).columns
+    columns = [*MASTER_COLUMNS, *presets.TARGETS.values()]
     rows = []
     for horizon in ("1h", "1d", "1m"):
         kept = training.pruned_features(columns, presets.TARGETS[horizon], horizon)

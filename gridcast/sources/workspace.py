@@ -46,16 +46,19 @@ def job_folder(spark: SparkSession, name: str, run: str | None = None, inputs: s
     return f"{base}/{run}" if run else base
 
 
+def inputs_print(spark: SparkSession, tables_dir: str, tables: Iterable[str] = ("*",)) -> str:
+    """Tells apart the states of a folder's tables, by path, size and time of change of their files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [f"{tables_dir.rstrip('/')}/{table}.parquet" for table in tables])
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{found[0]}-{hashlib.sha1(str(found[1]).encode()).hexdigest()[:12]}"
+
+
 def lasting_folder(spark: SparkSession, name: str, tables_dir: str, tables: Iterable[str] = ("*",)) -> str:
     """A folder for state that later applications go on from: ``<checkpoint root>/gridcast/lasting/<name>/<inputs>``.
 
-    The inputs are known by path, size and time of change of their files, so that state
-    never outlives the tables it was built from."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
-        [f"{tables_dir.rstrip('/')}/{table}.parquet" for table in tables])
-    print_of = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    found = files.agg(F.count("*"), F.sum(print_of)).first()
-    return f"{checkpoint_root(spark)}/gridcast/lasting/{name}/{found[0]}-{hashlib.sha1(str(found[1]).encode()).hexdigest()[:12]}"
+    State never outlives the tables it was built from (see ``inputs_print``)."""
+    return f"{checkpoint_root(spark)}/gridcast/lasting/{name}/{inputs_print(spark, tables_dir, tables)}"
 
 
 def fresh_run() -> str:

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast import presets
-from gridcast.operators import training
+from gridcast.operators import evaluation, training
 from gridcast.operators.boosting import BoostedTrees
-from gridcast.plans import stages
+from gridcast.plans import models, stages
 
 QUICK = dict(presets.MODEL_PRESETS["shallow"], max_rounds=24, patience=4)
 
@@ -81,3 +81,42 @@ def test_feature_set_sizes():
     for horizon, n in {"1h": 71, "1d": 80, "1m": 45}.items():
         assert len(training.pruned_features(stages.MASTER_COLUMNS + [presets.TARGETS[horizon]],
                                             presets.TARGETS[horizon], horizon)) == n
+
+
+def test_later_rows_have_no_part_in_the_model(spark, cycle_table):
+    # The made-up steps become times over 24 days, the last of which lie after the cut.
+    timed = cycle_table.withColumn("x_timestamp", F.timestamp_add("HOUR", F.floor(F.rand(3) * 576).cast("int"), F.lit("2020-12-12").cast("timestamp_ntz")))
+    timed = timed.withColumnRenamed("target_1h", "target_1d").checkpoint()
+    late = F.col("x_timestamp") >= "2021-01-01"
+    changed = timed.withColumn("Level", F.when(late, F.col("Level") * 9).otherwise(F.col("Level"))).withColumn(
+        "target_1d", F.when(late, 1e6).otherwise(F.col("target_1d"))).orderBy(F.rand(1))
+    runs = [training.train_before(df, "x_timestamp", "2021-01-01", "quick", "1d", preset=QUICK) for df in (timed, changed)]
+    assert runs[0].test_rows == timed.where(late).count() and runs[0].train_rows + runs[0].test_rows == 40 * 480
+    nodes = [r.model.nodes(spark).select("tree", "node", "feature", "threshold").orderBy("tree", "node").collect() for r in runs]
+    assert nodes[0] == nodes[1]
+
+
+def test_error_profile(spark):
+    rows = [("a", 0.0, 25.0), ("a", 300.0, 10.0), ("b", 1.0, 1.0)]
+    found = evaluation.error_profile(spark.createDataFrame(rows, "meter string, Actual double, Predicted double"), "meter")
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 157.5, 290.0, 2, 1, 1, 1, 0.0, 300.0, 10.0, 25.0),
+                                                   ("b", 1, 0.0, 0.0, 0, 0, 0, 0, 1.0, 1.0, 1.0, 1.0)]
+
+
+def test_jobs_on_small_tables(spark, sf001, monkeypatch):
+    for preset in presets.MODEL_PRESETS.values():
+        monkeypatch.setitem(preset, "max_rounds", 3)
+    meters = {r.meter for r in models.score_test_meters(spark, sf001).select("meter").distinct().collect()}
+    profile = models.month_model_diagnostics(spark, sf001).collect()
+    assert {r.meter for r in profile} == meters
+    assert all(r.above_20 >= r.above_50 >= r.above_100 >= r.above_200 for r in profile)
+    scores = models.forecast_metrics_by_horizon(spark, sf001).collect()
+    assert len({(r.preset, r.horizon) for r in scores}) == 9 and len({(r.train_rows, r.test_rows) for r in scores}) == 1
+    assert all(r.rmse >= r.mae for r in scores)
+    latest = models.latest_forecasts(spark, sf001)
+    last = models.labelled_master(spark, sf001).groupBy("meter").agg(F.max("x_timestamp"))
+    assert latest.count() == last.count() and latest.where("least(rest_of_hour, rest_of_day, rest_of_month) < 0").count() == 0
+    assert models.top_features(spark, sf001).count() == 20
+    assert {len(r.Feature) > 0 for r in models.feature_importance_percent(spark, sf001).collect()} == {True}
+    assert models.model_save_reload(spark, sf001).where("Predicted != Predicted_reloaded").count() == 0
+    assert models.backtest_by_month(spark, sf001).columns == ["month", "rows", "mean_actual", "r2", "mae", "rmse", "smape"]
