@@ -9,16 +9,16 @@ from gridcast import spec
 from gridcast.operators.cleaning import split_valid_and_quarantined
 from gridcast.plans.series import load_series
 from gridcast.sources import store
-from gridcast.sources.readings import load_raw
+from gridcast.sources.readings import NEWER_EXPORT, OLDER_EXPORT, load_raw
 from gridcast.sources.sinks import write_table
-from gridcast.sources.workspace import job_folder
+from gridcast.sources.workspace import job_folder, lasting_folder
 
 
 def merge_readings_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the older export, merges the newer one into it twice (the second merge
     changes nothing) and returns the stored rows."""
     raw = load_raw(spark, tables_dir)
-    path = f"{job_folder(spark, 'merge_readings_exports', inputs=tables_dir)}/store"
+    path = f"{lasting_folder(spark, 'merge_readings_exports', tables_dir, [OLDER_EXPORT, NEWER_EXPORT])}/store"
     store.initialize(spark, path, raw.older)
     store.merge(spark, path, raw.newer)
     return store.merge(spark, path, raw.newer)

@@ -38,9 +38,9 @@ from gridcast.operators.sizing import broadcast_if_small, materialize
 from gridcast.operators.targets import remaining_targets
 from gridcast.plans.features import HistoryRequest, native_history, prefix_history
 from gridcast.plans.series import SERIES, numbered_series, series_rows
-from gridcast.sources.readings import RawTables, load_raw
+from gridcast.sources.readings import NEWER_EXPORT, OLDER_EXPORT, WEATHER, RawTables, load_raw
 from gridcast.sources.sinks import read_table, write_table
-from gridcast.sources.workspace import job_folder
+from gridcast.sources.workspace import job_folder, lasting_folder
 
 log = logging.getLogger(__name__)
 
@@ -319,7 +319,7 @@ def build_master(raw: RawTables, out_path: str, work_path: str, batches: int = 4
     fill, _ = broadcast_if_small(fill)
     codes, _ = broadcast_if_small(codes)
 
-    existing = read_table(spark, out_path)
+    existing = read_table(spark, out_path, by_partition=True)
     done = set() if existing is None else {r["batch"] for r in existing.select("batch").distinct().collect()}
     built = 0
     for b in range(batches):
@@ -338,7 +338,7 @@ def resume_master_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Starts a batched master build, stops it after one batch, then resumes it to the
     end, and returns the finished table (one row per master row, batch column dropped)."""
     raw = load_raw(spark, tables_dir)
-    folder = job_folder(spark, "resume_master_build", inputs=tables_dir)
+    folder = lasting_folder(spark, "resume_master_build", tables_dir, [OLDER_EXPORT, NEWER_EXPORT, WEATHER])
     out_path, work_path = f"{folder}/master", f"{folder}/work"
     build_master(raw, out_path, work_path, batches=4, stop_after=1)
     return build_master(raw, out_path, work_path, batches=4).drop("batch")

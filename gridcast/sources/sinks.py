@@ -39,8 +39,13 @@ def write_small_sorted_csv(df: DataFrame, path: str, order) -> None:
     df.coalesce(1).sortWithinPartitions(*order).write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    """The table at ``path``, or None when nothing was committed there."""
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", by_partition: bool = False) -> DataFrame | None:
+    """The table at ``path``, or None when none was written there to its end.
+
+    Tables whose partitions are replaced one by one (``by_partition``) get no success marker;
+    each of their partitions appears once it is complete."""
+    if not by_partition:
+        return spark.read.format(fmt).load(path) if is_complete(spark, path) else None
     try:
         return spark.read.format(fmt).load(path)
     except AnalysisException:

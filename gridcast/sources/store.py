@@ -29,7 +29,7 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
 
 def current_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int | None]:
     """The rows of the highest stored version and its number (None when empty)."""
-    table = read_table(spark, path)
+    table = read_table(spark, path, by_partition=True)
     if table is None:
         return None, None
     versions = [r[VERSION] for r in table.select(VERSION).distinct().collect()]

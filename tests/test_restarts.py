@@ -1,5 +1,7 @@
 """Restarted and resumed jobs give the same rows as uninterrupted ones."""
 
+from pathlib import Path
+
 from gridcast.plans import stages
 from gridcast.sources import store
 from gridcast.sources.readings import load_raw
@@ -14,7 +16,9 @@ def test_resumed_master_build_matches_one_shot(spark, sf001):
     stages.build_master(raw, f"{folder}/m", f"{folder}/w", batches=3, stop_after=1)
     partial = spark.read.parquet(f"{folder}/m").select("batch").distinct().count()
     assert partial == 1
+    finished = {f: f.stat().st_mtime_ns for f in Path(f"{folder}/m".removeprefix("file:")).rglob("*.parquet")}
     done = stages.build_master(raw, f"{folder}/m", f"{folder}/w", batches=3).drop("batch")
+    assert finished and all(f.stat().st_mtime_ns == time for f, time in finished.items())
     whole = stages.master_frame(raw)
     keys = ["meter", "x_timestamp", "t_kwh", "z_avg_voltage_volt", "z_avg_current_amp", "y_freq_hz"]
     assert_matches(done.select(*whole.columns), whole.toPandas(), keys, rel=1e-6, abs_tol=1e-6)

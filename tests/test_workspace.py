@@ -5,6 +5,9 @@ import subprocess
 import sys
 import textwrap
 
+from gridcast.sources.sinks import read_table
+from gridcast.sources.workspace import lasting_folder
+
 
 def test_checkpoint_folder_falls_back_to_the_warehouse(tmp_path):
     conf_dir = tmp_path / "conf"
@@ -29,3 +32,19 @@ def test_checkpoint_folder_falls_back_to_the_warehouse(tmp_path):
     assert out.returncode == 0, out.stderr[-2000:]
     root = [line for line in out.stdout.splitlines() if line.startswith("ROOT")][0].split(" ", 1)[1]
     assert str(warehouse) in root
+
+
+def test_lasting_folders_follow_the_tables_alone(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "a.parquet"))
+    first = lasting_folder(spark, "job", str(tmp_path))
+    assert first == lasting_folder(spark, "job", f"{tmp_path}/", ["a"]) and spark.sparkContext.applicationId not in first
+    spark.range(4).write.mode("overwrite").parquet(str(tmp_path / "a.parquet"))
+    assert lasting_folder(spark, "job", str(tmp_path)) != first
+
+
+def test_unfinished_tables_are_not_read(spark, tmp_path):
+    path = tmp_path / "t"
+    spark.range(3).write.parquet(str(path))
+    assert read_table(spark, str(path)).count() == 3
+    (path / "_SUCCESS").unlink()
+    assert read_table(spark, str(path)) is None and read_table(spark, str(tmp_path / "none")) is None
