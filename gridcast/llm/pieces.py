@@ -16,6 +16,7 @@ import gc
 import math
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ LETTERS, OTHERS = r"[^\W\d_]", rf"(?:[\d_]|[^\w{SPACE}\n])"
 UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 RUNS = re.compile(f"\n|{SPACE}*{LETTERS}+|{SPACE}*{OTHERS}+|{SPACE}+")
 #: Bytes of lattices that a task remembers before it starts afresh, and those of a word beside its lattice.
-MEMORY_BYTES, WORD_BYTES = 64 << 20, 200
+MEMORY_BYTES, WORD_BYTES = 96 << 20, 200
 
 
 class Pieces:
@@ -94,14 +95,20 @@ class Lattices:
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        self.forget()
-
-    def forget(self) -> None:
         self.words = WordIndex()
         self.room = {"first": np.zeros(1 << 16, np.int32), "nodes": np.zeros(1 << 16, np.int32), "target": np.zeros(1 << 17, np.int32), "piece": np.zeros(1 << 17, np.int32),
                      "upto": np.zeros(1 << 17), "share": np.zeros(1 << 17)}
         self.first, self.nodes, self.target, self.piece, self.upto, self.share = (a[:0] for a in self.room.values())
 
+    def forget(self) -> None:
+        """Keeps the first half of all words, as frequent words come early."""
+        keep = len(self.words) // 2
+        self.words = WordIndex(islice(self.words.items(), keep))
+        nodes = int(self.first[keep])
+        arcs = int(self.nodes[nodes])
+        for name, used in (("first", keep), ("nodes", nodes), ("target", arcs), ("piece", arcs), ("upto", arcs), ("share", arcs)):
+            setattr(self, name, self.room[name][:used])
+
     def append(self, name: str, new: np.ndarray) -> None:
         """Adds to an array that has room to grow, so that adding little costs little."""
         used = len(getattr(self, name))
@@ -111,7 +118,7 @@ class Lattices:
         setattr(self, name, self.room[name][:used + len(new)])
 
     def held_bytes(self) -> int:
-        return WORD_BYTES * len(self.words) + sum(a.nbytes for a in self.room.values())
+        return WORD_BYTES * len(self.words) + sum(getattr(self, name).nbytes for name in self.room)
 
     def add(self, words: list[str]) -> None:
         """Appends the lattices of new words."""

@@ -58,3 +58,14 @@ def test_texts_come_back_and_reruns_agree(spark, documents, no_documents, model)
     again = pieces.sampled(documents.repartition(5), "doc_id", "text", model, 3).collect()
     assert {(r["id"], r["sample"]): r["ids"] for r in again} == {(r["id"], r["sample"]): r["ids"] for r in rows}
     assert pieces.sampled(no_documents, "doc_id", "text", model, 3).count() == 0
+
+
+def test_forgetting_words_changes_no_sample(monkeypatch):
+    model = (Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model").read_bytes()
+    texts = [[f"word{i} and the others{i * j} came" for j in range(20)] for i in range(12)]
+    found = []
+    for limit in (96 << 20, 0):
+        monkeypatch.setattr(pieces, "MEMORY_BYTES", limit)
+        lattices = pieces.Lattices(pieces.Pieces(model, 1.0))
+        found.append([(t, n, ids.tolist()) for own in texts for t, n, ids, *_ in pieces.sample_block(lattices, own, np.arange(20, dtype=np.uint64), 2)])
+    assert found[0] == found[1]
