@@ -1,19 +1,23 @@
-"""Gradient-boosted regression trees whose every tree is shrunk, with patience.
-
-MLlib's boosting gives its first tree full weight and can't follow a validation error
-with patience, so trees are grown here from histograms. Each feature is cut into at most
-``BINS`` bins. The rows are kept in blocks of bin numbers with their current residuals. A
-level of a tree is one pass over the blocks: tasks sum residuals per node, feature and
-bin, and the driver, which gets one histogram whatever the number of rows, picks the
-splits. The validation error after each round comes with the next tree's first pass.
-
-A value at or below a threshold goes left. Missing values (null or NaN) go right.
+"""Gradient-boosted regression trees with penalised splits, patience and three ways to grow.
+
+MLlib's boosting gives its first tree full weight, can't follow a validation error with
+patience and grows trees level by level only, so trees are grown here from histograms. Each
+feature is cut into at most ``BINS`` bins. The rows are kept in blocks of bin numbers with
+their current residuals. A step of a tree's growth is one pass over the blocks: tasks sum
+residuals per node, feature and bin, and the driver, which gets one histogram whatever the
+number of rows, picks the splits. Of two siblings only the smaller is summed; the other is
+what its parent has more. The validation error after each round comes with the next tree's
+first pass.
+
+A value at or below a threshold goes left. Each split stores the side on which missing values
+(null or NaN) explained more; without any in the node, they go right.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,34 +32,87 @@ from gridcast.operators.sizing import materialize
 BINS = 64
 #: Rounds after which the lineage of the residuals is cut.
 CHECKPOINT_ROUNDS = 25
-NODES = "tree int, node int, feature string, threshold double, value double, gain double"
+NODES = ("tree int, node int, left int, feature string, threshold double, missing_left boolean, value double, "
+         "gain double, rows double, levels int")
+#: How trees grow unless a preset says otherwise. ``growth`` is ``level`` (every node down to
+#: ``max_depth``), ``leaf`` (the leaf that gains most, up to ``max_leaves``) or ``symmetric`` (one split
+#: for a whole level). ``l1`` and ``l2`` draw leaves towards 0; splits gaining under ``min_gain`` are left out.
+DEFAULTS = dict(growth="level", l1=0.0, l2=0.0, min_gain=0.0)
 
 
 @dataclass
 class Tree:
-    """Nodes in heap order: the children of ``i`` are ``2 i + 1`` and ``2 i + 2``.
+    """Nodes in the order of their making: the right child follows the ``left`` one.
 
-    ``feature`` is -1 at leaves; ``bin`` is the last bin that goes left."""
+    ``feature`` is -1 at leaves; ``bin`` is the last bin that goes left; ``rows`` counts the rows
+    fitted. A tree with ``levels`` is symmetric: complete, with one split for all nodes of a level."""
 
+    left: np.ndarray
     feature: np.ndarray
     bin: np.ndarray
     threshold: np.ndarray
+    missing_left: np.ndarray
     value: np.ndarray
     gain: np.ndarray
+    rows: np.ndarray
+    levels: int = 0
 
     @classmethod
-    def of_depth(cls, depth: int) -> Tree:
-        size = 2 ** (depth + 1) - 1
-        return cls(np.full(size, -1), np.zeros(size, int), np.zeros(size), np.zeros(size), np.zeros(size))
-
-
-def leaves(values: np.ndarray, feature: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    def of_size(cls, size: int) -> Tree:
+        whole, real = np.zeros(size, int), np.zeros(size)
+        return cls(whole, whole - 1, whole.copy(), real, np.zeros(size, bool), real.copy(), real.copy(), real.copy())
+
+    def columns(self) -> dict[str, np.ndarray]:
+        return {name: column for name, column in vars(self).items() if name != "levels"}
+
+    def routes(self, cuts: np.ndarray) -> tuple:
+        """What ``leaves`` needs. A plain tuple, as executors may have no copy of this library."""
+        return self.levels, self.left, self.feature, cuts, self.missing_left
+
+    def split(self, node: int, feature: int, last: int, edges: np.ndarray, missing_left: bool, gain: float,
+              rows: np.ndarray, values: np.ndarray) -> None:
+        """Gives a leaf two children with these ``rows`` and ``values``."""
+        self.left[node], self.feature[node], self.bin[node] = len(self.left), feature, last
+        self.threshold[node] = edges[last] if last < len(edges) else math.inf
+        self.missing_left[node], self.gain[node] = missing_left, gain
+        children = Tree.of_size(2)
+        children.rows, children.value = rows, values
+        for name, column in children.columns().items():
+            setattr(self, name, np.concatenate([getattr(self, name), column]))
+
+    def pruned(self, kept: list[int]) -> Tree:
+        """The tree in which only the ``kept`` nodes are split."""
+        order, left = [0], {}
+        for node in order:
+            if node in kept:
+                left[node] = len(order)
+                order += [self.left[node], self.left[node] + 1]
+        out = Tree(**{name: column[order] for name, column in self.columns().items()})
+        out.left = np.array([left.get(node, 0) for node in order])
+        closed = out.left == 0
+        out.feature[closed], out.gain[closed] = -1, 0
+        return out
+
+
+def leaves(values: np.ndarray, routes: tuple) -> np.ndarray:
     """The node of a tree where each row ends, by bins or by thresholds."""
-    at, rows = np.zeros(len(values), dtype=np.int64), np.arange(len(values))
+    levels, left, feature, cuts, missing_left = routes
+
+    def right(rows, node) -> np.ndarray:
+        found = values[rows, feature[node]]
+        missing = np.isnan(found) if found.dtype.kind == "f" else found == BINS
+        return np.where(missing, ~missing_left[node], found > cuts[node])
+
+    at = np.zeros(len(values), dtype=np.int64)
+    if levels:
+        for level in range(levels):
+            at = 2 * at + right(slice(None), 2 ** level - 1)
+        return at + 2 ** levels - 1
+    rows = np.arange(len(values))
     while len(rows):
         rows = rows[feature[at[rows]] >= 0]
         node = at[rows]
-        at[rows] = 2 * node + 2 - (values[rows, feature[node]] <= cuts[node])
+        at[rows] = left[node] + right(rows, node)
     return at
 
 
@@ -68,31 +125,50 @@ class BoostedTrees:
 
     def predict(self, df: DataFrame, name: str = "Predicted") -> DataFrame:
         """Adds the prediction of each row as column ``name``."""
-        shared = df.sparkSession.sparkContext.broadcast([(t.feature, t.threshold, t.value) for t in self.trees])
+        shared = df.sparkSession.sparkContext.broadcast([(t.routes(t.threshold), t.value) for t in self.trees])
 
         @F.pandas_udf("double")
         def score(columns: pd.DataFrame) -> pd.Series:
             values = columns.to_numpy(dtype=np.float64)
             total = np.zeros(len(values))
-            for feature, threshold, value in shared.value:
-                total += value[leaves(values, feature, threshold)]
+            for routes, value in shared.value:
+                total += value[leaves(values, routes)]
             return pd.Series(total)
 
         return df.withColumn(name, score(F.struct(*[F.col(f"`{c}`").cast("double").alias(c) for c in self.features])))
 
+    def prediction_changes(self) -> dict[str, float]:
+        """How far predictions move, squared and summed over the rows fitted, if a feature's splits are taken out.
+
+        Without a split, the rows of both sides get their common mean. In a symmetric tree the
+        sides are the pairs of leaves that differ in that split alone."""
+        change = np.zeros(len(self.features))
+
+        def apart(rows: np.ndarray, value: np.ndarray) -> np.ndarray:
+            return rows[0] * rows[1] / np.maximum(rows[0] + rows[1], 1) * (value[0] - value[1]) ** 2
+
+        for tree in self.trees:
+            if tree.levels:
+                ends = np.stack([tree.rows, tree.value])[:, -2 ** tree.levels:]
+                for level in range(tree.levels):
+                    rows, value = ends.reshape(2, 2 ** level, 2, -1).swapaxes(1, 2)
+                    change[tree.feature[2 ** level - 1]] += apart(rows, value).sum()
+                continue
+            mean = tree.value.copy()
+            for node in np.flatnonzero(tree.feature >= 0)[::-1]:
+                sides = slice(tree.left[node], tree.left[node] + 2)
+                change[tree.feature[node]] += apart(tree.rows[sides], mean[sides])
+                mean[node] = np.average(mean[sides], weights=tree.rows[sides])
+        return dict(zip(self.features, change.tolist()))
+
     def nodes(self, spark: SparkSession) -> DataFrame:
         """One row per node; ``feature`` is null at leaves."""
-        rows = []
-        for t, tree in enumerate(self.trees):
-            reached = [0]
-            for i in reached:
-                f = int(tree.feature[i])
-                if f >= 0:
-                    reached += [2 * i + 1, 2 * i + 2]
-                rows.append((t, i, self.features[f] if f >= 0 else None, float(tree.threshold[i]),
-                             float(tree.value[i]), float(tree.gain[i])))
-        names = ["tree", "node", "feature", "threshold", "value", "gain"]
-        return spark.createDataFrame(pd.DataFrame(rows, columns=names), NODES)
+        names = np.array([*self.features, None], dtype=object)
+        parts = [pd.DataFrame(tree.columns()).assign(tree=t, node=range(len(tree.left)), levels=tree.levels)
+                 for t, tree in enumerate(self.trees)]
+        found = pd.concat(parts).assign(feature=lambda all: names[all["feature"]])
+        columns = [column.split()[0] for column in NODES.split(", ")]
+        return spark.createDataFrame(pa.Table.from_pandas(found[columns], preserve_index=False), NODES)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Writes the nodes as a Parquet table, replacing any earlier one."""
@@ -100,15 +176,12 @@ class BoostedTrees:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
-        nodes = spark.read.schema(NODES).parquet(path).toPandas()
+        nodes = spark.read.schema(NODES).parquet(path).toPandas().sort_values(["tree", "node"])
         features = sorted(nodes["feature"].dropna().unique())
         number = {name: i for i, name in enumerate(features)}
-        trees = []
-        for _, own in nodes.groupby("tree", sort=True):
-            tree, at = Tree.of_depth(int(own["node"].max() + 1).bit_length() - 1), own["node"].to_numpy()
-            tree.feature[at] = [number.get(name, -1) for name in own["feature"]]
-            tree.threshold[at], tree.value[at], tree.gain[at] = own["threshold"], own["value"], own["gain"]
-            trees.append(tree)
+        nodes["feature"], nodes["bin"] = [number.get(name, -1) for name in nodes["feature"]], 0
+        trees = [Tree(**{name: own[name].to_numpy() for name in Tree.of_size(0).columns()}, levels=int(own["levels"].iloc[0]))
+                 for _, own in nodes.groupby("tree", sort=True)]
         return cls(features, trees)
 
 
@@ -131,7 +204,8 @@ def binned(rows: DataFrame, features: list[str], edges: list[np.ndarray], label:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            bins = np.stack([np.searchsorted(e, x) for e, x in zip(edges, columns)], axis=1).astype(np.uint8)
+            bins = np.stack([np.where(np.isnan(x), BINS, np.searchsorted(e, x)) for e, x in zip(edges, columns)],
+                            axis=1).astype(np.uint8)
             parts = [bins, columns[-3] - start, columns[-2].astype(bool), columns[-1].astype(bool)]
             yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts],
                                              ["bins", "residual", "fit", "valid"])
@@ -149,30 +223,31 @@ def binned(rows: DataFrame, features: list[str], edges: list[np.ndarray], label:
 
 def without(tree: Tree):
     """Takes a tree's values off the residuals."""
-    feature, cuts, value = tree.feature, tree.bin, tree.value
+    routes, value = tree.routes(tree.bin), tree.value
 
     def step(block: Block) -> Block:
         number, bins, residual, fit, valid = block
-        return number, bins, residual - value[leaves(bins, feature, cuts)], fit, valid
+        return number, bins, residual - value[leaves(bins, routes)], fit, valid
 
     return step
 
 
-def histogram(tree: Tree, level: int, used: np.ndarray, row_sample: float, seed: list[int]):
-    """Row counts and residual sums by node of the level, used feature and bin, and the
-    squared error of the validation rows."""
-    feature, cuts = tree.feature, tree.bin
+def histogram(tree: Tree, nodes: list[int], used: np.ndarray, row_sample: float, seed: list[int]):
+    """Row counts and residual sums by leaf of ``nodes``, used feature and bin (missing values
+    last), and the squared error of the validation rows."""
+    routes, place = tree.routes(tree.bin), np.full(len(tree.left), -1)
+    place[nodes] = range(len(nodes))
+    shape = (len(nodes), len(used), BINS + 1)
 
     def measure(block: Block) -> tuple[np.ndarray, float]:
         number, bins, residual, fit, valid = block
-        node = leaves(bins, feature, cuts) - (2 ** level - 1)
+        node = place[leaves(bins, routes)]
         open_rows = fit & (node >= 0)
         if row_sample < 1:
             open_rows &= np.random.default_rng([*seed, number]).random(len(node)) < row_sample
         rows = np.flatnonzero(open_rows)
-        shape = (2 ** level, len(used), BINS)
-        cell = (node[rows, None] * len(used) + np.arange(len(used))) * BINS + bins[np.ix_(rows, used)]
-        sums = np.bincount(cell.ravel(), np.repeat(residual[rows], len(used)), math.prod(shape))
+        cell = (node[rows, None] * shape[1] + np.arange(shape[1])) * shape[2] + bins[np.ix_(rows, used)]
+        sums = np.bincount(cell.ravel(), np.repeat(residual[rows], shape[1]), math.prod(shape))
         counts = np.bincount(cell.ravel(), minlength=math.prod(shape))
         return np.stack([counts, sums]).reshape(2, *shape), float((residual[valid] ** 2).sum())
 
@@ -186,28 +261,128 @@ def summed(blocks: RDD, measure) -> tuple[np.ndarray, float]:
     return blocks.map(measure).treeReduce(add)
 
 
-def split_level(tree: Tree, level: int, found: np.ndarray, used: np.ndarray, edges: list[np.ndarray],
-                min_rows: int, room: int, rate: float) -> int:
-    """Splits the level's nodes where that explains most, ``room`` of them at most.
-
-    Returns how many were split. Values are shrunk by ``rate``."""
-    left = found.cumsum(axis=3)
-    total = left[:, :, :1, -1:]
-    right = total - left
-    allowed = (left[0] >= min_rows) & (right[0] >= min_rows)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = left[1] ** 2 / left[0] + right[1] ** 2 / right[0] - total[1] ** 2 / total[0]
-    gain = np.where(allowed, gain, 0).reshape(len(gain), -1)
-    best = gain.argmax(axis=1)
-    most = gain[np.arange(len(gain)), best]
-    chosen = [n for n in np.argsort(-most, kind="stable")[:room] if most[n] > 1e-12]
-    for n in chosen:
-        f, b = divmod(int(best[n]), BINS)
-        i = 2 ** level - 1 + n
-        tree.feature[i], tree.bin[i], tree.threshold[i], tree.gain[i] = used[f], b, edges[used[f]][b], most[n]
-        for child, side in ((2 * i + 1, left), (2 * i + 2, right)):
-            tree.value[child] = rate * side[1, n, f, b] / side[0, n, f, b]
-    return len(chosen)
+@dataclass
+class Splits:
+    """What every split of some leaves would give: arrays by leaf, side of the missing values
+    (right, then left if there are any), feature and last bin that goes left.
+
+    ``rows`` and ``values`` are those of the left and the right child."""
+
+    gain: np.ndarray
+    rows: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, found: np.ndarray, preset: dict) -> Splits:
+        """From histograms. A leaf's value is its residual sum, drawn to 0 by ``l1``, over its rows and ``l2``."""
+        present, missing = found[..., :BINS].cumsum(axis=-1), found[..., BINS:]
+        sides = [present, present + missing] if missing.any() else [present]
+        left = np.stack(sides, axis=2)
+        whole = (present[..., -1:] + missing)[:, :, None]
+
+        def fitted(rows: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            drawn = np.sign(total) * np.maximum(np.abs(total) - preset["l1"], 0) if preset["l1"] else total
+            value = drawn / np.maximum(rows + preset["l2"], 1)
+            return value, value * drawn
+
+        rows, totals = np.stack([left, whole - left], axis=1)
+        values, explained = fitted(rows, totals)
+        before = fitted(*whole)[1]
+        # Differences this small are rounding.
+        gain = explained.sum(axis=0) - before
+        return cls(np.where(gain > 1e-10 * (before + 1e-2), gain, np.minimum(gain, 0)), rows, values)
+
+    def allowed(self, min_rows: int, min_gain: float) -> np.ndarray:
+        """Gains, and 0 for splits that leave too few rows on a side or gain too little."""
+        return np.where((self.rows >= min_rows).all(axis=0) & (self.gain >= min_gain), self.gain, 0)
+
+
+@dataclass
+class Candidate:
+    """The best split of a leaf."""
+
+    gain: float
+    feature: int
+    last: int
+    missing_left: bool
+    rows: np.ndarray
+    values: np.ndarray
+
+
+def best_splits(found: np.ndarray, preset: dict, whole_level: bool) -> list[Candidate | None]:
+    """The split of each leaf that gains most, or the one that does so for all of them together."""
+    splits = Splits.of(found, preset)
+    if whole_level:
+        together = splits.gain.sum(axis=0, keepdims=True)
+        gains = np.broadcast_to(np.where(together >= preset["min_gain"], together, 0), splits.gain.shape)
+    else:
+        gains = splits.allowed(preset["min_rows_per_leaf"], preset["min_gain"])
+    out = []
+    for leaf, own in enumerate(gains):
+        side, feature, last = at = np.unravel_index(own.argmax(), own.shape)
+        here = (slice(None), leaf, *at)
+        out.append(Candidate(float(splits.gain[here[1:]]), int(feature), int(last), bool(side), splits.rows[here], splits.values[here])
+                   if own[at] > 0 else None)
+    return out
+
+
+def grow(found: np.ndarray, count: Callable[[Tree, list[int]], np.ndarray], used: np.ndarray, edges: list[np.ndarray],
+         preset: dict) -> Tree:
+    """A tree from the histogram of all rows. ``count`` returns those of further leaves.
+
+    Leaf by leaf, each pass also splits the leaves that are next in line if no child gains more.
+    Once all leaves in line have measured children, the line is the true order, and splits
+    outside it are taken back. So 63 leaves need about as many passes as the tree is deep."""
+    growth, tree = preset["growth"], Tree.of_size(1)
+    tree.rows[0] = found[0, 0, 0].sum() if len(used) else 0
+    histograms, best, depth = {0: found}, {}, {0: 0}
+    fresh = [0] if len(used) else []
+
+    def split(node: int) -> list[int]:
+        c = best[node]
+        tree.split(node, int(used[c.feature]), c.last, edges[used[c.feature]], c.missing_left, c.gain, c.rows,
+                   preset["learning_rate"] * c.values)
+        pair = [int(tree.left[node]), int(tree.left[node]) + 1]
+        depth.update(dict.fromkeys(pair, depth[node] + 1))
+        return pair
+
+    while fresh:
+        picked = best_splits(np.concatenate([histograms[n] for n in fresh], axis=1), preset, growth == "symmetric")
+        best.update((n, c) for n, c in zip(fresh, picked) if c)
+        if growth == "leaf":
+            line = in_order(tree, best, preset["max_leaves"] - 1)
+            full = len(line) == preset["max_leaves"] - 1
+            chosen = [n for n in (line[:-1] if full else line) if not tree.left[n]]
+            if not chosen:
+                if full and not tree.left[line[-1]]:
+                    split(line[-1])
+                return tree.pruned(line)
+        else:
+            chosen = [n for n in fresh if n in best]
+        pairs = {node: split(node) for node in chosen}
+        if growth == "symmetric" and pairs:
+            tree.levels += 1
+        if growth != "leaf" and (not pairs or depth[chosen[0]] + 1 == preset["max_depth"]):
+            break
+        smaller = [min(pair, key=lambda child: tree.rows[child]) for pair in pairs.values()]
+        for (node, pair), child, own in zip(pairs.items(), smaller, np.split(count(tree, smaller), len(smaller), axis=1)):
+            histograms[child] = own
+            histograms[sum(pair) - child] = histograms.pop(node) - own
+        fresh = [child for pair in pairs.values() for child in pair]
+    return tree
+
+
+def in_order(tree: Tree, best: dict[int, Candidate], room: int) -> list[int]:
+    """The first ``room`` nodes to split when the leaf that gains most always comes next."""
+    line, queue = [], [(-best[0].gain, 0)] if 0 in best else []
+    while queue and len(line) < room:
+        node = heapq.heappop(queue)[1]
+        line.append(node)
+        if tree.left[node]:
+            for child in (int(tree.left[node]), int(tree.left[node]) + 1):
+                if child in best:
+                    heapq.heappush(queue, (-best[child].gain, child))
+    return line
 
 
 def boost(rows: DataFrame, features: list[str], label: str, fit: str, valid: str, preset: dict,
@@ -217,36 +392,32 @@ def boost(rows: DataFrame, features: list[str], label: str, fit: str, valid: str
 
     Returns the ensemble up to its best round, and the validation RMSE after each round
     fitted. Labels must not be null, and there must be rows of both kinds."""
+    preset = DEFAULTS | preset
     edges = bin_edges(rows.where(fit), features)
     sizes = rows.agg(F.avg(F.when(F.col(fit), F.col(label))).alias("mean"), F.count_if(valid).alias("valid")).first()
-    constant = Tree.of_depth(0)
+    constant = Tree.of_size(1)
     constant.value[0] = sizes["mean"]
     blocks = binned(rows, features, edges, label, fit, valid, sizes["mean"]).cache()
     earlier, trees, rmse, best = None, [], [], 0
-    depth, max_leaves = preset["max_depth"], preset.get("max_leaves", 2 ** preset["max_depth"])
     usable = np.flatnonzero([len(e) > 0 for e in edges])
     while True:
         turn = [seed, len(trees)]
         share = max(1, round(preset["feature_sample"] * len(usable))) if len(usable) else 0
         used = np.sort(np.random.default_rng(turn).choice(usable, share, replace=False))
-        tree, room = Tree.of_depth(depth), max_leaves - 1
-        for level in range(depth):
-            found, error = summed(blocks, histogram(tree, level, used, preset["row_sample"], turn))
-            if level == 0:
-                if earlier is not None:
-                    earlier.unpersist()
-                if trees:
-                    rmse.append(math.sqrt(error / sizes["valid"]))
-                    best = min(range(len(rmse)), key=rmse.__getitem__) + 1
-                    if len(trees) >= min(best + preset["patience"], preset["max_rounds"]):
-                        blocks.unpersist()
-                        return BoostedTrees(features, [constant, *trees[:best]]), rmse
-            split = split_level(tree, level, found, used, edges, preset["min_rows_per_leaf"], room,
-                                preset["learning_rate"]) if len(used) else 0
-            room -= split
-            if not split:
-                break
-        trees.append(tree)
-        earlier, blocks = blocks, blocks.map(without(tree)).cache()
+
+        def count(tree: Tree, nodes: list[int]) -> tuple[np.ndarray, float]:
+            return summed(blocks, histogram(tree, nodes, used, preset["row_sample"], turn))
+
+        found, error = count(Tree.of_size(1), [0])
+        if earlier is not None:
+            earlier.unpersist()
+        if trees:
+            rmse.append(math.sqrt(error / sizes["valid"]))
+            best = min(range(len(rmse)), key=rmse.__getitem__) + 1
+            if len(trees) >= min(best + preset["patience"], preset["max_rounds"]):
+                blocks.unpersist()
+                return BoostedTrees(features, [constant, *trees[:best]]), rmse
+        trees.append(grow(found, lambda tree, nodes: count(tree, nodes)[0], used, edges, preset))
+        earlier, blocks = blocks, blocks.map(without(trees[-1])).cache()
         if len(trees) % CHECKPOINT_ROUNDS == 0:
             blocks.checkpoint()

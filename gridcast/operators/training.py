@@ -1,6 +1,6 @@
 """Training runs: split by meter, early stopping, scoring and feature importance.
 
-Three presets of depth, rate, sampling and patience share one learner (``boosting``). Some
+Three presets of tree growth, rate, sampling and patience share one learner (``boosting``). Some
 training meters are held out to choose the number of rounds: fitting stops once their error
 hasn't fallen for the preset's patience, and the trees up to the best round are kept.
 """
@@ -172,8 +172,12 @@ def gain_importance(run: FittedRun) -> DataFrame:
 
 
 def percent_importance(run: FittedRun) -> DataFrame:
-    """``Feature, Importance`` as percentages summing to 100."""
-    return gain_importance(run).withColumn("Importance", F.col("Importance") * 100.0)
+    """``Feature, Importance``: how far predictions move without each feature's splits, in
+    percent of all such changes."""
+    change = run.model.prediction_changes()
+    total = sum(change.values()) or 1.0
+    return run.train.sparkSession.createDataFrame([(f, 100.0 * c / total) for f, c in change.items()],
+                                                  "Feature string, Importance double")
 
 
 def split_importance(run: FittedRun) -> DataFrame:

@@ -81,16 +81,15 @@ DEEP_DROPPED = {
     ],
 }
 
-# Boosted-tree presets. learning_rate is the shrinkage of every tree.
+# Boosted-tree presets. learning_rate is the shrinkage of every tree; growth, l1, l2 and
+# min_gain are explained with the learner.
 MODEL_PRESETS = {
-    "shallow": dict(max_rounds=200, learning_rate=0.1, max_depth=5, min_rows_per_leaf=5,
-                    row_sample=0.8, feature_sample=0.8, patience=30, clip_negative=False,
-                    prune=False),
-    "long": dict(max_rounds=5000, learning_rate=0.03, max_depth=6, max_leaves=63, min_rows_per_leaf=1,
-                 row_sample=1.0, feature_sample=0.8, patience=100, clip_negative=True,
-                 prune=False),
-    "deep": dict(max_rounds=1000, learning_rate=0.05, max_depth=8, min_rows_per_leaf=1,
-                 row_sample=1.0, feature_sample=1.0, patience=50, clip_negative=False,
-                 prune=True),
+    "shallow": dict(growth="level", max_rounds=200, learning_rate=0.1, max_depth=5, min_rows_per_leaf=5,
+                    min_gain=0.1, l1=0.1, l2=1.5, row_sample=0.8, feature_sample=0.8, patience=30,
+                    clip_negative=False, prune=False),
+    "long": dict(growth="leaf", max_rounds=5000, learning_rate=0.03, max_leaves=63, min_rows_per_leaf=20,
+                 row_sample=1.0, feature_sample=0.8, patience=100, clip_negative=True, prune=False),
+    "deep": dict(growth="symmetric", max_rounds=1000, learning_rate=0.05, max_depth=8, l2=3.0,
+                 row_sample=1.0, feature_sample=1.0, patience=50, clip_negative=False, prune=True),
 }
 SEED = 42
