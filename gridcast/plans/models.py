@@ -19,8 +19,9 @@ from gridcast.functions.errors import clip_below
 from gridcast.operators import evaluation, training
 from gridcast.operators.boosting import BoostedTrees
 from gridcast.operators.cleaning import meter_codes
+from gridcast.operators.drift import distribution_drift
 from gridcast.operators.sizing import broadcast_if_small, materialize
-from gridcast.plans.stages import MASTER_COLUMNS, master_frame
+from gridcast.plans.stages import FEATURES, MASTER_COLUMNS, master_frame
 from gridcast.sources.readings import NEWER_EXPORT, OLDER_EXPORT, WEATHER, load_raw
 from gridcast.sources.sinks import write_csv, write_small_sorted_csv
 from gridcast.sources.workspace import inputs_print, job_folder
@@ -242,6 +243,12 @@ def backtest_by_month(spark: SparkSession, tables_dir: str, end: str = "2021-01-
         "month", "rows", "mean_actual", "r2", "mae", "rmse", "smape")
 
 
+def feature_drift(spark: SparkSession, tables_dir: str, end: str = "2021-01-01 00:00:00") -> DataFrame:
+    """How far each feature's distribution has moved since the training period, to explain ageing forecasts."""
+    late = F.col(spec.TIME) >= F.lit(end).cast("timestamp_ntz")
+    return distribution_drift(labelled_master(spark, tables_dir).withColumn("_late", late), FEATURES, "_late")
+
+
 def latest_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(meter, x_timestamp, t_kwh, rest_of_hour, rest_of_day, rest_of_month)``: what each meter will
     still use after its latest reading, by the shallow models, and never less than nothing."""

@@ -12,9 +12,12 @@ from gridcast.operators import consumption, profiling
 from gridcast.operators.align import dedup_weather
 from gridcast.operators.cleaning import meter_codes as meter_dictionary
 from gridcast.operators.series import chunk_layout
+from gridcast.operators.shapes import day_shapes, group_shapes
 from gridcast.operators.sizing import broadcast_if_small
 from gridcast.plans.series import SERIES, load_series, series_rows
 from gridcast.sources.readings import NEWER_EXPORT, OLDER_EXPORT, WEATHER, load_raw
+from gridcast.sources.sinks import write_table
+from gridcast.sources.workspace import job_folder
 
 
 def meter_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,6 +109,13 @@ def consumption_temperature_correlation(spark: SparkSession, tables_dir: str) ->
     return consumption.temperature_correlation(series_rows(raw), dedup_weather(raw.weather))
 
 
+def load_shape_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters in four groups by the shape of their typical day; each group's mean day and size are written."""
+    meters, means = group_shapes(day_shapes(series_rows(load_raw(spark, tables_dir))))
+    write_table(means.coalesce(1), f"{job_folder(spark, 'load_shape_groups', inputs=tables_dir)}/groups")
+    return meters
+
+
 def approx_distinct_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct meter texts over both exports, estimated by a sketch of fixed size that
     merges across tasks (about 1% off for many meters, exact for a few)."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gridcast.plans import features, forecasts, ingest, reports, stages
+from gridcast.plans import corrections, features, forecasts, ingest, reports, stages
 from gridcast.plans.series import SERIES_SQL
 from gridcast.streaming import jobs as streams
 from tests.oracle import assert_matches, duck
@@ -61,6 +61,7 @@ CASES = [
     ("merge_readings_exports", ingest.merge_readings_exports, ingest.MERGE_READINGS_EXPORTS_SQL, None),
     ("quarantine_bad_readings", ingest.quarantine_bad_readings, ingest.QUARANTINE_BAD_READINGS_SQL, None),
     ("series_table", ingest.series_table, S + ingest.SERIES_TABLE_SQL, SERIES_KEY),
+    ("corrected_readings", corrections.corrected_readings, S + corrections.CORRECTED_READINGS_SQL, ["meter", "x_timestamp"]),
 ]
 # The EMA reference folds every earlier value per row, which is quadratic; keep it on the smallest tables.
 SMALL_ONLY = [
