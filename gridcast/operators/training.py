@@ -76,7 +76,9 @@ class StoppingCurve:
 
 @dataclass
 class FittedRun:
-    """A trained preset: the model, its features, the split and the stopping curve."""
+    """A trained preset: the model, its features, the split and the stopping curve.
+
+    ``held_out`` are the training rows that only chose the number of rounds, or all if there were none."""
 
     model: BoostedTrees
     features: list[str]
@@ -89,6 +91,7 @@ class FittedRun:
     train_seconds: float
     test: DataFrame = field(repr=False)
     train: DataFrame = field(repr=False)
+    held_out: DataFrame = field(repr=False)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Scores rows; the long preset raises negative predictions to 0."""
@@ -118,7 +121,7 @@ def fit_run(train: DataFrame, test: DataFrame, held_out: Column, features: list[
     started = time.time()
     model, rmse = boost(marked, features, LABEL, "_fit", "_valid", preset, presets.SEED)
     return FittedRun(model, features, preset_name, horizon, presets.TARGETS[horizon], StoppingCurve(rmse), train_rows,
-                     test_rows, time.time() - started, test, train)
+                     test_rows, time.time() - started, test, train, train if both else train.where(held_out))
 
 
 def preset_features(columns: list[str], preset: dict, horizon: str) -> list[str]:

@@ -20,10 +20,11 @@ from gridcast.operators import evaluation, training
 from gridcast.operators.boosting import BoostedTrees
 from gridcast.operators.cleaning import meter_codes
 from gridcast.operators.drift import distribution_drift
+from gridcast.operators.intervals import ForecastRanges
 from gridcast.operators.sizing import broadcast_if_small, materialize
 from gridcast.plans.stages import FEATURES, MASTER_COLUMNS, master_frame
 from gridcast.sources.readings import NEWER_EXPORT, OLDER_EXPORT, WEATHER, load_raw
-from gridcast.sources.sinks import write_csv, write_small_sorted_csv
+from gridcast.sources.sinks import write_csv, write_small_sorted_csv, write_table
 from gridcast.sources.workspace import inputs_print, job_folder
 
 log = logging.getLogger(__name__)
@@ -243,6 +244,24 @@ def backtest_by_month(spark: SparkSession, tables_dir: str, end: str = "2021-01-
         "month", "rows", "mean_actual", "r2", "mae", "rmse", "smape")
 
 
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low, middle and high forecasts of the rest of the day for every reading of the held-out meters.
+
+    The shallow day model gives the level, and its errors on training meters it wasn't fitted on
+    give the range. The model, these errors and the share of labels inside the range are written."""
+    run = fitted(spark, tables_dir, "shallow", "1d")
+    folder = job_folder(spark, "forecast_intervals", inputs=tables_dir)
+    run.model.save(spark, f"{folder}/model")
+    ranges = ForecastRanges.of(materialize(run.predict(run.held_out).select(training.LABEL, "Predicted")), training.LABEL)
+    write_table(ranges.errors.coalesce(1), f"{folder}/errors")
+    ranges.errors = spark.read.parquet(f"{folder}/errors")
+    out = materialize(with_meter_text(spark, tables_dir, ranges.around(test_predictions(run)).select(
+        spec.METER, spec.TIME, "Actual", "low", "middle", "high")))
+    inside = F.avg(F.col("Actual").between(F.col("low"), F.col("high")).cast("double")).alias("inside")
+    write_csv(out.agg(inside).coalesce(1), f"{folder}/coverage")
+    return out
+
+
 def feature_drift(spark: SparkSession, tables_dir: str, end: str = "2021-01-01 00:00:00") -> DataFrame:
     """How far each feature's distribution has moved since the training period, to explain ageing forecasts."""
     late = F.col(spec.TIME) >= F.lit(end).cast("timestamp_ntz")
