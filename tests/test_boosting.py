@@ -146,3 +146,12 @@ def test_prediction_changes(spark, tmp_path, growth):
     assert again.prediction_changes() == model.prediction_changes() and again.trees[0].levels == tree.levels
     table = spark.createDataFrame([(0.0, 1.0), (1.0, 0.0)], "a double, b double")
     assert sorted(r.Predicted for r in again.predict(table).collect()) == pytest.approx([-2, 2])
+
+
+def test_prediction_changes_part_features_that_go_together():
+    # a moves the label by 4 and b by 2: 80% and 20% in squares. The first split gets most of the gain, as b mostly follows a.
+    x = np.array([[0.0, 0]] * 9 + [[1, 1]] * 9 + [[0, 1], [1, 0]])
+    tree, _ = grown(x, 4 * x[:, 0] + 2 * x[:, 1] - 3, dict(growth="symmetric", max_depth=2), [np.array([0.0]), np.array([0.0])])
+    change = boosting.BoostedTrees(["a", "b"], [tree]).prediction_changes()
+    assert change["a"] / sum(change.values()) == pytest.approx(0.8)
+    assert tree.gain[tree.feature == 0].sum() / tree.gain.sum() == pytest.approx(156.8 / 164)
