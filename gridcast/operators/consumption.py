@@ -92,7 +92,9 @@ def temperature_correlation(rows: DataFrame, weather: DataFrame) -> DataFrame:
     pairs = hourly.join(temps, "hour_start", "left")
     paired_kwh = F.when(F.col("Temperature").isNotNull(), F.col("kwh"))
     out = pairs.groupBy(spec.METER).agg(
-        F.count("Temperature").alias("hours"), F.corr(paired_kwh, "Temperature").alias("_r"),
+        F.count("Temperature").alias("hours"), F.covar_pop(paired_kwh, "Temperature").alias("_c"),
         F.stddev_pop(paired_kwh).alias("_sk"), F.stddev_pop("Temperature").alias("_st"))
     ok = (F.col("hours") >= 2) & (F.col("_sk") > 0) & (F.col("_st") > 0)
-    return out.select(spec.METER, "hours", F.when(ok, F.col("_r")).alias("corr_temperature"))
+    # Spark's own corr raises an error for a meter without variance.
+    r = F.try_divide(F.col("_c"), F.col("_sk") * F.col("_st"))
+    return out.select(spec.METER, "hours", F.when(ok, r).alias("corr_temperature"))
