@@ -1,7 +1,9 @@
 """Boosting against a plain computation on small made-up tables."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import RDD
 
 from gridcast.operators import boosting
 from gridcast.operators.boosting import boost
@@ -37,6 +39,29 @@ def test_missing_values_and_constant_labels(spark):
     assert fitted(spark, same, PLAIN)[2] == [4.0, 4.0]
 
 
+def test_edges_are_quantiles_whatever_the_number_of_partitions(spark):
+    rng = np.random.default_rng(3)
+    few, many = rng.integers(0, 9, 20_000).astype(float), rng.normal(size=20_000)
+    few[::7] = np.nan
+    rows = spark.createDataFrame(pd.DataFrame({"few": few, "many": many, "none": np.nan})).repartition(7)
+    found = boosting.bin_edges(rows, ["few", "many", "none"])
+    assert set(found[0]) <= set(range(9)) and len(found[0]) >= 8 and len(found[2]) == 0
+    ranks = np.searchsorted(np.sort(many), found[1], side="right") / len(many)
+    assert np.allclose(ranks, np.arange(1, 64) / 64, atol=1 / 1000)
+
+
+def test_driver_gets_one_histogram_for_all_partitions(spark, monkeypatch):
+    x, seen = np.tile([0, 1], 50)[:, None].astype(np.uint8), []
+    block = (0, x, x[:, 0] - 0.5, np.ones(100, bool), np.ones(100, bool))
+    blocks = spark.sparkContext.parallelize([block] * 40, 20)
+    collect = RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: seen.append(collect(rdd)) or seen[-1])
+    one = boosting.histogram(boosting.Tree.of_size(1), [0], np.array([0]), 1.0, [1])
+    found, error = boosting.summed(blocks, one)
+    assert sum(part.size for _, (part, _) in seen[0]) == found.size and len(seen) == 1
+    assert found[:, 0, 0, :2].tolist() == [[2000, 2000], [-1000, 1000]] and error == 1000
+
+
 def tabulated(x, cuts):
     """Bins as the learner makes them: the last one holds missing values."""
     return np.stack([np.where(np.isnan(c), boosting.BINS, np.searchsorted(e, c)) for c, e in zip(x.T, cuts)], axis=1).astype(np.uint8)
