@@ -66,23 +66,31 @@ def period_columns(cs: ChunkedSeries, periods: list[str], remaining: bool = True
     own = df.where(~F.col(HALO))
     for p, pc in pcols.items():
         df = df.join(_period_sums(own, keys, s.value, pc), [*keys, CHUNK], "left")
-    out = {}
-    for p, pc in pcols.items():
-        w = Window.partitionBy(*keys, CHUNK, pc)
-        first = F.col(pc) == F.col(f"_first_{pc}")
-        last = F.col(pc) == F.col(f"_last_{pc}")
-        before = F.when(first, F.col(f"_before_{pc}")).otherwise(F.lit(0.0))
-        after = F.when(last, F.col(f"_after_{pc}")).otherwise(F.lit(0.0))
+    # An hour lies in one day and a day in one month, so one order of the rows serves all periods:
+    # within a period, finer ones come in turn, backwards for what is still to come.
+    nested = [p for p in ("month", "day", "hour") if p in pcols]
+    forth = [pcols[p] for p in nested]
+    back = [f"_p_back_{p}" for p in nested]
+    if remaining:
+        df = df.withColumns({b: F.negative(F.unix_date(c) if p == "day" else F.col(c)) for p, b, c in zip(nested, back, forth)})
+    rest, upto, whole = {}, {}, {}
+    for i, p in enumerate(nested, start=1):
+        pc = pcols[p]
+        before = F.when(F.col(pc) == F.col(f"_first_{pc}"), F.col(f"_before_{pc}")).otherwise(F.lit(0.0))
+        after = F.when(F.col(pc) == F.col(f"_last_{pc}"), F.col(f"_after_{pc}")).otherwise(F.lit(0.0))
         if remaining:
-            later = F.sum(own_v).over(w.orderBy(F.col(s.seq).desc()).rowsBetween(Window.unboundedPreceding, -1))
-            out[f"rest_{p}"] = F.coalesce(later, F.lit(0.0)) + after
+            w = Window.partitionBy(*keys, CHUNK, *back[:i]).orderBy(*back[i:], F.col(s.seq).desc())
+            rest[f"rest_{p}"] = F.coalesce(F.sum(own_v).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)) + after
         if running:
-            upto = F.sum(own_v).over(w.orderBy(s.seq).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            out[f"running_{p}"] = upto + before
-            out[f"total_{p}"] = F.sum(own_v).over(w) + before + after
+            w = Window.partitionBy(*keys, CHUNK, *forth[:i])
+            ordered = w.orderBy(*forth[i:], s.seq).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            upto[f"running_{p}"] = F.sum(own_v).over(ordered) + before
+            whole[f"total_{p}"] = F.sum(own_v).over(w) + before + after
+    for columns in (rest, upto, whole):
+        df = df.withColumns(columns) if columns else df
     helper = [c for c in df.columns if c.startswith("_p_") or c.startswith("_before_")
               or c.startswith("_after_") or c.startswith("_first_") or c.startswith("_last_")]
-    return df.withColumns(out).drop(*helper)
+    return df.drop(*helper)
 
 
 TARGET_OF_PERIOD = {"hour": "target_1h", "day": "target_1d", "month": "target_1m"}
