@@ -14,3 +14,7 @@ def row_sorts(spark, **sums) -> int:
 
 def test_rest_of_all_periods_takes_one_sort(spark):
     assert row_sorts(spark) == 1
+
+
+def test_running_totals_of_all_periods_take_one_sort(spark):
+    assert row_sorts(spark, remaining=False, running=True) == 1
