@@ -120,3 +120,8 @@ def test_jobs_on_small_tables(spark, sf001, monkeypatch):
     assert {len(r.Feature) > 0 for r in models.feature_importance_percent(spark, sf001).collect()} == {True}
     assert models.model_save_reload(spark, sf001).where("Predicted != Predicted_reloaded").count() == 0
     assert models.backtest_by_month(spark, sf001).columns == ["month", "rows", "mean_actual", "r2", "mae", "rmse", "smape"]
+
+
+def test_labelled_table_is_stored_by_columns(spark, sf001):
+    files = models.labelled_master(spark, sf001).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
