@@ -11,15 +11,17 @@ Two steps avoid that:
 2. ``chunk_layout`` cuts each key into chunks of ``chunk_rows`` consecutive rows and
    copies the last ``lookback`` rows before each chunk into it as read-only halo
    rows. A row-count window of up to ``lookback`` rows, partitioned by key and
-   chunk, then sees every row it needs, and no task holds more than
-   ``chunk_rows + lookback`` rows.
+   chunk, then sees every row it needs, and no window holds more than
+   ``chunk_rows + lookback`` rows. Given the number of ``rows``, it also deals the
+   chunks to enough tasks that their memory doesn't grow with the table.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.timeparts import hour_index
@@ -31,23 +33,43 @@ HALO = "_halo"
 
 # Rows of one key per window task. A chunk and its halo are held by one task,
 # and by one pandas group where a feature needs Python.
-DEFAULT_CHUNK_ROWS = 200_000
+DEFAULT_CHUNK_ROWS = 100_000
 
+# Rows for each task over a large series. Adaptive execution sizes tasks by the compressed
+# bytes of the narrow rows they read, which says little about the memory they need.
+TASK_ROWS = 100_000
 
-def bucketed(rows: DataFrame, s: SeriesSpec) -> DataFrame:
+
+def task_count(spark: SparkSession, rows: int | None) -> int | None:
+    """A task for every ``TASK_ROWS`` rows, or None if Spark may choose: when there are
+    few rows or nobody knows how many."""
+    tasks = math.ceil((rows or 0) / TASK_ROWS)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return None
+    # With fewer partitions than Spark's default, joins would shuffle the rows again.
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def dealt(df: DataFrame, columns: list[str], rows: int | None) -> DataFrame:
+    """``df`` hash-partitioned by ``columns`` for this (approximate) number of rows."""
+    tasks = task_count(df.sparkSession, rows)
+    return df.repartition(tasks, *columns) if tasks else df.repartition(*columns)
+
+
+def bucketed(rows: DataFrame, s: SeriesSpec, count: int | None = None) -> DataFrame:
     """Rows hash-partitioned by key and clock hour, for ``number_series``."""
     # Never null, or a join on the bucket filters one side and the exchange can't be shared.
     keyed = rows.withColumn(BUCKET, F.coalesce(hour_index(F.col(s.time)), F.lit(0).cast("long")))
-    return keyed.repartition(*[F.col(k) for k in s.keys], F.col(BUCKET))
+    return dealt(keyed, [*s.keys, BUCKET], count)
 
 
-def bucketed_distinct(rows: DataFrame, s: SeriesSpec) -> DataFrame:
+def bucketed_distinct(rows: DataFrame, s: SeriesSpec, count: int | None = None) -> DataFrame:
     """Exact repeats removed, with rows hash-partitioned by key and clock hour.
 
     The distinct step and the numbering window share this one exchange: both
     need rows clustered by (key, hour) or finer.
     """
-    return bucketed(rows, s).dropDuplicates()
+    return bucketed(rows, s, count).dropDuplicates()
 
 
 def number_series(rows: DataFrame, s: SeriesSpec) -> DataFrame:
@@ -105,7 +127,7 @@ class ChunkedSeries:
 
 
 def chunk_layout(numbered: DataFrame, s: SeriesSpec, lookback: int, lookahead: int = 0,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> ChunkedSeries:
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, rows: int | None = None) -> ChunkedSeries:
     """Assigns chunks and adds halo copies so windows of up to ``lookback`` earlier
     rows, and leads of up to ``lookahead`` later rows, can run per (key, chunk).
 
@@ -113,6 +135,9 @@ def chunk_layout(numbered: DataFrame, s: SeriesSpec, lookback: int, lookahead: i
     chunk, the following chunks whose first ``lookback`` predecessors it belongs to,
     and the preceding chunk when it is among that chunk's ``lookahead`` successors.
     Copies in other chunks are flagged ``_halo``.
+
+    With ``rows``, the (approximate) size of ``numbered``, a large table gets a task for every
+    ``TASK_ROWS`` rows. Without it, Spark chooses how many tasks there are.
     """
     seq = F.col(s.seq)
     c = F.lit(chunk_rows)
@@ -126,4 +151,6 @@ def chunk_layout(numbered: DataFrame, s: SeriesSpec, lookback: int, lookahead: i
         .withColumn(HALO, F.col(CHUNK) != F.col("_own"))
         .drop("_own")
     )
+    if task_count(numbered.sparkSession, rows):
+        out = dealt(out, [*s.keys, CHUNK], rows)
     return ChunkedSeries(out, s, lookback, chunk_rows)

@@ -17,7 +17,8 @@ from gridcast.operators import history
 from gridcast.operators.recursive import grouped_history
 from gridcast.operators.series import DEFAULT_CHUNK_ROWS, chunk_layout
 from gridcast.operators.targets import next_value, period_columns, remaining_targets
-from gridcast.plans.series import SERIES, load_series
+from gridcast.plans.series import SERIES, load_series, numbered_series
+from gridcast.sources.readings import load_raw
 
 KEY_COLUMNS = [spec.METER, spec.SEQ, spec.TIME, spec.KWH]
 
@@ -246,7 +247,8 @@ def target_rest_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running and whole energy per meter within each clock hour, date and month."""
-    cs = _target_layout(load_series(spark, tables_dir))
+    raw = load_raw(spark, tables_dir)
+    cs = chunk_layout(numbered_series(raw), SERIES, lookback=0, rows=raw.readings().count())
     df = cs.proper(period_columns(cs, ["hour", "day", "month"], remaining=False, running=True))
     return df.select(*KEY_COLUMNS, "running_hour", "total_hour", "running_day", "total_day",
                      "running_month", "total_month")

@@ -20,7 +20,7 @@ SERIES = spec.READINGS
 
 def distinct_series_rows(raw: RawTables) -> DataFrame:
     """Distinct valid readings, hash-partitioned by meter and clock hour (unnumbered)."""
-    return bucketed_distinct(valid_readings(raw.readings()), SERIES)
+    return bucketed_distinct(valid_readings(raw.readings()), SERIES, raw.readings().count())
 
 
 def numbered_series(raw: RawTables) -> DataFrame:
