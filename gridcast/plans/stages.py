@@ -200,6 +200,7 @@ def master_history(numbered: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, ta
     Stage-2 windows run over the whole series; stage-4 windows run once the warm-up rows
     are dropped, so the first kept row has ``lag_1`` but a null ``ema_3``. Targets come first,
     as they sort rows their own way and rows are still narrow; all other windows share one sort.
+    ``numbered`` is counted first, so it should be stored.
     """
     base = HistoryRequest(lags=list(presets.BASE_LAGS), strict_means=list(presets.BASE_STRICT_MEANS),
                           strict_stds=list(presets.BASE_STRICT_STDS))
@@ -208,7 +209,7 @@ def master_history(numbered: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, ta
     )
     sliding = dict(stds=MASTER_STDS, maxes=presets.ROLLING_MAX_WINDOWS, mins=presets.ROLLING_MIN_WINDOWS)
     lookback = max(base.lookback(), rest.lookback(), *presets.ROLLING_MEDIAN_WINDOWS, *[n for windows in sliding.values() for n in windows])
-    cs = chunk_layout(numbered, SERIES, lookback, lookahead=1 if targets else 0, chunk_rows=chunk_rows)
+    cs = chunk_layout(numbered, SERIES, lookback, lookahead=1 if targets else 0, chunk_rows=chunk_rows, rows=numbered.count())
     seq = F.col(spec.SEQ)
     warm = presets.WARMUP_ROWS
     cs.df = cs.df.withColumn("_pos", F.when(seq > warm, seq - warm))

@@ -4,7 +4,7 @@ import re
 
 from gridcast.operators import series
 from gridcast.operators.series import BUCKET, CHUNK, chunk_layout
-from gridcast.plans import features
+from gridcast.plans import features, stages
 from gridcast.plans.series import SERIES
 from gridcast.sources.readings import load_raw
 
@@ -22,6 +22,8 @@ def test_tasks_follow_the_number_of_rows(spark, sf001, monkeypatch):
     numbered = features.load_series(spark, sf001)
     assert exchanges(numbered, "meter", BUCKET)
     assert exchanges(features.period_running_totals(spark, sf001), "meter", CHUNK)
+    monkeypatch.setattr(series, "TASK_ROWS", numbered.count() // 40)
+    assert exchanges(stages.master_history(numbered), "meter", CHUNK)
 
 
 def test_a_chunk_stays_in_one_task(spark, sf001, monkeypatch):
