@@ -53,5 +53,6 @@ class Generations:
     def add(self, rows: DataFrame, cuts: DataFrame) -> None:
         """Stores rows that replace those from the ``cuts`` on."""
         number = self.count()
-        write_table(rows, self.folder("rows", number), cluster_by=[self.key, self.seq])
+        # Sorted where they are: dealing them by range would make and shuffle all rows once more.
+        write_table(rows.sortWithinPartitions(self.key, self.seq), self.folder("rows", number))
         write_table(cuts.select(self.key, SINCE), self.folder("cuts", number))

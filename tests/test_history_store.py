@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridcast import spec
 from gridcast.plans import features, history_store
 from gridcast.plans.series import SERIES_SQL, number_readings
+from gridcast.sources.generations import Generations
 from tests.oracle import assert_matches, duck
 
 KEY = ["meter", "seq"]
@@ -72,3 +73,17 @@ def test_query_equals_sql(spark, tables, request):
     emas = [c for c in found.columns if c.startswith("ema_")]
     assert_matches(found.drop(*emas), duck(folder, SERIES_SQL + history_store.UPDATE_HISTORY_FEATURES_SQL), KEY, rel=1e-7, abs_tol=1e-7)
     assert_matches(found.select(*KEY, *emas), features.ema_features(spark, folder).select(*KEY, *emas).toPandas(), KEY)
+
+
+def test_stored_rows_are_made_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(seq):
+        made.add(1)
+        return seq
+
+    store = Generations(spark, str(tmp_path / "store"), "meter", "seq")
+    store.add(spark.range(1, 101, 1, 3).select(F.lit("a").alias("meter"), counted("id").alias("seq")),
+              spark.createDataFrame([("a", 1)], "meter string, since long"))
+    assert made.value == 100 and store.rows().count() == 100
